@@ -1,0 +1,53 @@
+"""Join operators.
+
+Broadcasts are only forced behind a measured size: :func:`sized_broadcast`
+counts the candidate side and broadcasts it when it is under a row limit,
+otherwise the join stays a sort-merge join, which adaptive execution can
+still split when a key is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def keep_matching(df: DataFrame, other: DataFrame, on: list[str] | Column) -> DataFrame:
+    """Semi join: rows of df with at least one match in other."""
+    return df.join(other, on, "left_semi")
+
+
+def drop_matching(df: DataFrame, other: DataFrame, on: list[str], null_aware: bool = False) -> DataFrame:
+    """Anti join. With ``null_aware`` (SQL ``NOT IN`` on one column), a NULL in
+    ``other`` empties the result and NULL keys in df are dropped."""
+    if not null_aware:
+        return df.join(other, on, "left_anti")
+    if len(on) != 1:
+        raise ValueError("null-aware anti join takes one column")
+    key = on[0]
+    has_null = other.filter(F.col(key).isNull()).limit(1).count() > 0
+    if has_null:
+        return df.limit(0)
+    return df.filter(F.col(key).isNotNull()).join(other.select(key).distinct(), on, "left_anti")
+
+
+def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def either_key(df: DataFrame, first: str, second: str, name: str) -> DataFrame:
+    """One row per distinct non-null value of ``first`` or ``second``: the
+    equi-join form of matching on either of two ids (no OR in the join)."""
+    return (df.withColumn(name, F.explode(F.array_distinct(F.array(F.col(first), F.col(second)))))
+            .filter(F.col(name).isNotNull()))

@@ -41,3 +41,23 @@ LATEST_YEAR_SQL = "(SELECT max(file_year) FROM student_years)"
 LATEST_TERM_KEY_SQL = "(SELECT max(file_year * 10 + term) FROM results WHERE term BETWEEN 1 AND 4)"
 BUSIEST_RELIEF_DAY_SQL = ("(SELECT log_date FROM period_log WHERE kind = 'relief' GROUP BY log_date "
                           "ORDER BY count(*) DESC, log_date DESC LIMIT 1)")
+
+
+def recent_school_days(period_log: DataFrame, days: int = 14) -> list[dt.date]:
+    """Distinct roll dates in the ``days`` days up to the latest roll date."""
+    last = latest_roll_day(period_log)
+    rows = (period_log.filter((F.col("kind") == "roll")
+                              & (F.col("log_date") > F.lit(last - dt.timedelta(days=days))))
+            .select("log_date").distinct().collect())
+    return sorted(r[0] for r in rows)
+
+
+def reference_time(period_log: DataFrame, hour: int = 13) -> dt.datetime:
+    """``hour`` o'clock on the latest roll date: a moment in the middle of a school day."""
+    d = latest_roll_day(period_log)
+    return dt.datetime(d.year, d.month, d.day, hour)
+
+
+RECENT_SCHOOL_DAYS_SQL = ("(SELECT DISTINCT log_date FROM period_log WHERE kind = 'roll' AND log_date > "
+                          "(SELECT max(log_date) FROM period_log WHERE kind = 'roll') - INTERVAL 14 DAY)")
+REFERENCE_TIME_SQL = f"(CAST({LATEST_ROLL_DAY_SQL} AS TIMESTAMP) + INTERVAL 13 HOUR)"
