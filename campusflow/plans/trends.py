@@ -381,3 +381,17 @@ SELECT m.student_id, m.category, m.beta, p.p05, p.p95,
        CASE WHEN m.beta <= p.p05 THEN 'LOW' WHEN m.beta >= p.p95 THEN 'HIGH' END AS trend_flag
 FROM model m JOIN pct p USING (category) WHERE m.beta IS NOT NULL
 """
+
+
+def score_quantiles(results: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of scores per result type, year and term, from a
+    bounded-memory quantile sketch (rank error about 1/accuracy)."""
+    scored = normalize_scores(results).filter(F.col("score").isNotNull())
+    q = F.percentile_approx(F.col("score").cast("double"), [0.25, 0.5, 0.75], accuracy)
+    agg = scored.groupBy("result_type", "file_year", "term").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return agg.select("result_type", "file_year", "term", "n", F.col("_q")[0].alias("q1"),
+                      F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+
+
+def approx_score_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return score_quantiles(Tables(spark, root).results)
