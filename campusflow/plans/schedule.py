@@ -657,3 +657,16 @@ SELECT staff_id, file_year, term, count(*) AS expected, count(r.log_date) AS mar
 FROM exp e LEFT JOIN rolls r ON r.log_date = e.d AND r.period_number = e.period_number AND r.class_code = e.class_code
 GROUP BY ALL
 """
+
+
+def match_either_teacher(candidates: DataFrame, log: DataFrame) -> DataFrame:
+    """Whether each candidate's (date, period, class) is in the log under its
+    class teacher or its relief teacher. The two ids are exploded into rows
+    and matched by equality, so the join stays an equi-join; NULL ids never match."""
+    ids = (candidates.select("log_seq", "log_date", "period_number", "class_code",
+                             F.explode(F.array_distinct(F.array("teacher_staff_id", "relief_staff_id"))).alias("staff_id"))
+           .filter(F.col("staff_id").isNotNull()))
+    hits = ids.join(log.select("log_date", "period_number", "class_code", "staff_id").distinct(),
+                    ["log_date", "period_number", "class_code", "staff_id"], "left_semi").select("log_seq").distinct()
+    return (candidates.select("log_seq").distinct().join(hits.withColumn("matched", F.lit(True)), "log_seq", "left")
+            .select("log_seq", F.coalesce("matched", F.lit(False)).alias("matched")))

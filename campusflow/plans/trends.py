@@ -58,6 +58,18 @@ def through_period(results: DataFrame, year: int, term: int, first_year: int = 2
                           & key.between(first_year * 10 + 1, year * 10 + term))
 
 
+def tenths(score: F.Column) -> F.Column:
+    """A one-decimal score as a whole number of tenths."""
+    return (score * 10).cast("bigint")
+
+
+def half_up_mean(total_tenths: F.Column, n: F.Column) -> F.Column:
+    """Mean of scores given in tenths, rounded half-up to 2 decimals, exactly
+    (integer arithmetic; scores are not negative)."""
+    hundredths = F.floor((F.lit(20) * total_tenths + n) / (F.lit(2) * n).cast("decimal(38,0)"))
+    return (hundredths.cast("double") / 100).alias("avg_score")
+
+
 def category_averages(results: DataFrame) -> DataFrame:
     """Mean score per (student, year, term, category), plus an 'Overall' row per
     student and term over all of that term's scores, rounded half-up to 2
@@ -67,7 +79,8 @@ def category_averages(results: DataFrame) -> DataFrame:
     expanded = scored.select("student_id", "file_year", "term", "score",
                              F.explode(F.array(F.col("category"), F.lit("Overall"))).alias("category"))
     return (expanded.groupBy("student_id", "file_year", "term", "category")
-            .agg(F.round(F.avg("score"), 2).cast("double").alias("avg_score")))
+            .agg(F.sum(tenths(F.col("score"))).alias("_t"), F.count(F.lit(1)).alias("_n"))
+            .select("student_id", "file_year", "term", "category", half_up_mean(F.col("_t"), F.col("_n"))))
 
 
 def spine_position(first_year: int) -> F.Column:
