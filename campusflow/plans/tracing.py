@@ -172,9 +172,14 @@ def _latest_bus_day(b: DataFrame) -> dt.date:
 
 
 def bus_file_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """The latest bus file, required to cover its own day."""
+    """The file of the latest boarding day, required to cover that day.
+
+    Files hold their day's boardings plus repeats of the day before, so the
+    newest file may hold repeats only; the latest boarding day's file is the
+    last complete one.
+    """
     b = Tables(spark, root).bus_boardings
-    f = b.agg(F.max("file_date")).first()[0]
+    f = _latest_bus_day(b)
     return load_bus_file(b, f, [f])
 
 
@@ -261,7 +266,7 @@ def classroom_contact_trace_job(spark: SparkSession, root: str) -> DataFrame:
 
 BUS_FILE_LOAD_SQL = """
 SELECT DISTINCT student_id, name, trip, stop, boarding_ts, price, CAST(boarding_ts AS DATE) AS boarding_date
-FROM bus_boardings WHERE file_date = (SELECT max(file_date) FROM bus_boardings)
+FROM bus_boardings WHERE file_date = (SELECT max(CAST(boarding_ts AS DATE)) FROM bus_boardings)
 """
 
 BUS_FEED_COVERAGE_GAPS_SQL = """

@@ -172,3 +172,46 @@ def organiser_reliefs(spark: SparkSession, landing: str, schema: StructType, tim
         parsed.unpersist()
 
     _run(files.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+
+
+REMINDER_SCHEMA = ("class_date date, period_number int, class_code string, staff_id bigint,"
+                   " start_ts timestamp_ntz, end_ts timestamp_ntz, issued_at timestamp_ntz")
+
+
+def roll_reminders(spark: SparkSession, landing: str, schema: StructType, day, timetable: DataFrame,
+                   student_classes: DataFrame, absence_events: DataFrame, people: DataFrame,
+                   snapshots: str, checkpoint: str, delay_minutes: int = 15, files_per_batch: int = 1) -> None:
+    """Missing-roll reminders issued as the day's period log arrives.
+
+    Each micro-batch adds its log rows to the rows seen so far, takes the
+    latest entry time as the clock (within ``day``), finds the classes whose
+    roll is still missing at that moment and issues the reminders not issued
+    before. A roll that arrives late stops later reminders but never recalls
+    one already issued; each reminder is issued once.
+    """
+    import datetime as _dt
+
+    from campusflow.plans.schedule import missing_rolls, pending_reminders
+
+    log_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    rows = _stream(spark, landing, schema, files_per_batch).filter(F.col("log_date") == F.lit(day))
+    end_of_day = _dt.datetime(day.year, day.month, day.day, 23, 59, 59)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        seen = _previous(s, os.path.join(snapshots, "log"), batch_id, log_schema).unionByName(batch)
+        seen.write.mode("overwrite").parquet(os.path.join(snapshots, "log", f"v{batch_id}"))
+        seen = s.read.parquet(os.path.join(snapshots, "log", f"v{batch_id}"))
+        clock = seen.agg(F.max("entered_ts")).first()[0]
+        issued = _previous(s, os.path.join(snapshots, "reminders"), batch_id, REMINDER_SCHEMA)
+        if clock is None:
+            issued.write.mode("overwrite").parquet(os.path.join(snapshots, "reminders", f"v{batch_id}"))
+            return
+        as_of = min(max(clock, _dt.datetime(day.year, day.month, day.day)), end_of_day)
+        missing = missing_rolls(s, timetable, student_classes, absence_events, seen, as_of, delay_minutes)
+        new = pending_reminders(missing, seen, people, issued).withColumn(
+            "issued_at", F.lit(as_of).cast("timestamp_ntz"))
+        issued.unionByName(new.select(*issued.columns)).write.mode("overwrite").parquet(
+            os.path.join(snapshots, "reminders", f"v{batch_id}"))
+
+    _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
