@@ -52,7 +52,7 @@ def recent_school_days(period_log: DataFrame, days: int = 14) -> list[dt.date]:
     return sorted(r[0] for r in rows)
 
 
-def reference_time(period_log: DataFrame, hour: int = 13) -> dt.datetime:
+def school_day_time(period_log: DataFrame, hour: int = 13) -> dt.datetime:
     """``hour`` o'clock on the latest roll date: a moment in the middle of a school day."""
     d = latest_roll_day(period_log)
     return dt.datetime(d.year, d.month, d.day, hour)
@@ -60,4 +60,4 @@ def reference_time(period_log: DataFrame, hour: int = 13) -> dt.datetime:
 
 RECENT_SCHOOL_DAYS_SQL = ("(SELECT DISTINCT log_date FROM period_log WHERE kind = 'roll' AND log_date > "
                           "(SELECT max(log_date) FROM period_log WHERE kind = 'roll') - INTERVAL 14 DAY)")
-REFERENCE_TIME_SQL = f"(CAST({LATEST_ROLL_DAY_SQL} AS TIMESTAMP) + INTERVAL 13 HOUR)"
+SCHOOL_DAY_TIME_SQL = f"(CAST({LATEST_ROLL_DAY_SQL} AS TIMESTAMP) + INTERVAL 13 HOUR)"

@@ -56,8 +56,10 @@ def class_spans(spark: SparkSession, timetable: DataFrame, day: dt.date, mode: s
     from its first to its last period. The start is the least bell start of
     the first period, the end the greatest bell end of the last period.
     """
-    held = held_periods(timetable.filter(F.col("class_code").isNotNull() & F.col("period_number").isNotNull()),
-                        dates_frame(spark, [day]), attendance_only=False)
+    one_day = (F.col("class_code").isNotNull() & F.col("period_number").isNotNull()
+               & (F.col("file_year") == day.year) & (F.col("file_semester") == (1 if day.month <= 6 else 2))
+               & (F.col("day_number") == day.isoweekday() % 7))
+    held = held_periods(timetable.filter(one_day), dates_frame(spark, [day]), attendance_only=False)
     per_period = (held.groupBy("class_date", "class_code", "period_number")
                   .agg(F.min("time_from").alias("tf"), F.max("time_to").alias("tt")))
     if mode == "islands":
@@ -372,7 +374,7 @@ def missing_class_rolls_job(spark: SparkSession, root: str) -> DataFrame:
     """Missing rolls at 13:00 on the latest school day in the log."""
     t = Tables(spark, root)
     return missing_rolls(spark, t.class_timetable, t.student_classes, t.absence_events, t.period_log,
-                         params.reference_time(t.period_log))
+                         params.school_day_time(t.period_log))
 
 
 def roll_reminders_pending_job(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +387,7 @@ def roll_reminders_pending_job(spark: SparkSession, root: str) -> DataFrame:
 def events_within_class_spans_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return events_in_spans(spark, t.class_timetable, t.student_classes, t.absence_events,
-                           params.reference_time(t.period_log))
+                           params.school_day_time(t.period_log))
 
 
 def roll_completion_rates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -507,7 +509,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.student_id = m.student_id)
                        AND NOT coalesce(ev.event_type = 'SignOut' AND ev.ts < m.start_ts, false))))
 """
 
-_AS_OF = params.REFERENCE_TIME_SQL
+_AS_OF = params.SCHOOL_DAY_TIME_SQL
 
 MISSING_CLASS_ROLLS_SQL = f"""
 WITH spans AS (
