@@ -1,11 +1,14 @@
 """Connected components over an undirected edge list.
 
-Min-label propagation: every node starts with its own id as label and takes
-the least label among itself and its neighbours until nothing changes. Each
-round is one join and one aggregation (combined map-side, so a hub node does
-not gather its neighbours in one task). Lineage is cut with ``checkpoint()``
-into the session's shared checkpoint folder every few rounds, so a lost
-executor recomputes at most those rounds.
+Alternating large-star and small-star steps: every node hands its larger
+neighbours, then its smaller ones, to the least node it knows, until each
+component is a star around its least node. The number of rounds grows with the
+logarithm of a component's length, so long chains need few of them.
+
+A step is one aggregation (combined before the shuffle, so a hub does not
+gather its neighbours in one task) and one join that adaptive execution can
+split. Each round is written to the session's shared checkpoint folder; a lost
+executor repeats that round at most.
 """
 
 from __future__ import annotations
@@ -15,28 +18,33 @@ from pyspark.sql import DataFrame, functions as F
 from campusflow.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    return (both.filter(F.col("b") > F.col("a")).join(least, "a")
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``a`` is the larger end of every edge."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter(F.col("a") != F.col("b"))
+    return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the least node id in the component."""
     checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for i in range(max_rounds):
-        offers = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") < F.col("old"))
-        done = changed.limit(1).count() == 0
-        if labels.is_cached:
-            labels.unpersist()
-        labels = new
-        if done:
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+    ends = ends.checkpoint()
+    stars = ends.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    before = None
+    while True:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError("components did not converge")
-    return labels.withColumnRenamed("label", "component")
+        before = state
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return (nodes.join(stars.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
