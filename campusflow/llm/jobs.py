@@ -6,9 +6,12 @@ tables and returns one DataFrame.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from campusflow.llm import decontaminate, exact, quality
+from campusflow.llm import bpe, decontaminate, exact, quality, simhash, token_counts, token_files
+from campusflow.llm.tokens import tokenizer_path
+from campusflow.session import work_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,7 +27,7 @@ def _held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def quality_weights(spark: SparkSession, root: str, docs: DataFrame) -> "quality.np.ndarray":
+def quality_weights(spark: SparkSession, root: str, docs: DataFrame) -> np.ndarray:
     """A quality model learnt from the labelled documents outside the held-out fifth."""
     labels = _table(spark, root, "labels").filter(~_held_out(F.col("doc_id")))
     labelled = docs.select("doc_id", "text").join(
@@ -45,3 +48,26 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     found = decontaminate.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256",
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def section_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Store all documents as token files and list what the files hold."""
+    path = work_path(spark, "token_files")
+    token_files.write_token_files(_table(spark, root, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the ids of every document and of the text decoded from them."""
+    return bpe.digests(_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and group of near duplicates of every document."""
+    return simhash.near_duplicates(_table(spark, root, "documents"))
