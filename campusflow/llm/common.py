@@ -18,6 +18,7 @@ from campusflow.session import work_path
 
 NO_ID = -(2**63)
 _ARCHIVE = "campusflow.zip"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -36,36 +37,44 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     Later steps start from the files, so a lost executor repeats no earlier
-    work and several steps share one computation.
+    work and several steps share one computation. Shuffle files of the write are
+    freed when it ends.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = work_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str] | list[str], returns: str,
-              function: Callable[[list[bytes | None]], list]) -> DataFrame:
+              function: Callable[..., list], also: str | None = None) -> DataFrame:
     """Add columns computed from whole texts, in Arrow batches.
 
     ``function`` takes the UTF-8 texts of a piece of a batch and gives one list or
     array for each column of ``returns`` (a DDL string). ``keep`` names the columns
     passed through untouched, as a list or as {name in docs: new name}; columns
-    in neither place are left behind at the scan.
+    in neither place are left behind at the scan. With ``also``, the function takes
+    the values of that column as well.
     """
     ship_package(docs.sparkSession)
     names = keep if isinstance(keep, dict) else {c: c for c in keep}
     new = StructType.fromDDL(returns)
     rows = docs.select(*[docs[f"`{c}`"].alias(f"keep{i}") for i, c in enumerate(names)],
-                       docs[text_col].cast("binary").alias("text"))
-    out = StructType([*rows.schema.fields[:-1], *new.fields])
+                       *([docs[f"`{also}`"].alias("also")] if also else []), docs[f"`{text_col}`"].cast("binary").alias("text"))
+    kept = len(names)
+    out = StructType([*rows.schema.fields[:kept], *new.fields])
     types = [f.type for f in to_arrow_schema(new)]
     labels = [f.name for f in out.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            made = function(batch.column("text").to_pylist())
+            made = function(*[batch.column(name).to_pylist() for name in ("text", "also")[:1 + bool(also)]])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *[pa.array(x, t) for x, t in zip(made, types)]], labels)
+                [*batch.columns[:kept], *[pa.array(x, t) for x, t in zip(made, types)]], labels)
 
     return rows.mapInArrow(run, out).toDF(*names.values(), *[f.name for f in new.fields])
 
@@ -101,7 +110,3 @@ def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
     wanted = ids.select(id_key(ids[id_col]).alias(key)).distinct()
     return (docs.withColumn(key, id_key(docs[id_col])).join(wanted, key, "left_semi")
             .dropDuplicates([key]).select(*[F.col(f"`{c}`") for c in docs.columns]))
-
-
-def documents(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")

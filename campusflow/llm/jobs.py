@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from campusflow.llm import bpe, decontaminate, exact, quality, simhash, token_counts, token_files
+from campusflow.llm import bpe, decontaminate, exact, licences, quality, repeats, simhash, suffixes, token_counts, token_files
 from campusflow.llm.tokens import tokenizer_path
 from campusflow.session import work_path
 
@@ -18,9 +18,13 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def documents(spark: SparkSession, root: str) -> DataFrame:
+    return _table(spark, root, "documents")
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
-    return exact.exact_duplicates(_table(spark, root, "documents"))
+    return exact.exact_duplicates(documents(spark, root))
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -37,7 +41,7 @@ def quality_weights(spark: SparkSession, root: str, docs: DataFrame) -> np.ndarr
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document."""
-    docs = _table(spark, root, "documents")
+    docs = documents(spark, root)
     scored = quality.score_quality(docs, quality_weights(spark, root, docs), keep={"doc_id": "doc_id"})
     return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
@@ -45,29 +49,45 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is taken from benchmark items."""
-    found = decontaminate.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    found = decontaminate.find_passages(documents(spark, root), _table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256",
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def section_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every line of every document."""
-    return token_counts.count_tokens(_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return token_counts.count_tokens(documents(spark, root), tokenizer_path("byte_bpe_50k.json"))
 
 
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Store all documents as token files and list what the files hold."""
     path = work_path(spark, "token_files")
-    token_files.write_token_files(_table(spark, root, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    token_files.write_token_files(documents(spark, root), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of the ids of every document and of the text decoded from them."""
-    return bpe.digests(_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return bpe.digests(documents(spark, root), tokenizer_path("word_bpe_49k.json"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
-    return simhash.near_duplicates(_table(spark, root, "documents"))
+    return simhash.near_duplicates(documents(spark, root))
+
+
+def repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without word passages that occurred before."""
+    return repeats.remove_repeated_words(documents(spark, root)).drop("kept_text")
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without byte passages that occur more than once."""
+    return suffixes.remove_repeated_bytes(documents(spark, root)).drop("kept")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The paragraphs of all documents that state a licence."""
+    docs = documents(spark, root)
+    return licences.find_licences(docs, licences.train_licences(docs))

@@ -9,14 +9,12 @@ most of its characters, and to the earlier one if they hold the same number.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Encoding
 
 from campusflow.llm.common import map_texts
-from campusflow.llm.tokens import PieceMemory, as_written, cut_at_spaces
+from campusflow.llm.tokens import encode_texts, token_sizes
 
 
 def line_starts(text: str) -> np.ndarray:
@@ -27,28 +25,18 @@ def line_starts(text: str) -> np.ndarray:
     return np.array(starts if starts[-1] < len(text) or len(starts) == 1 else starts[:-1])
 
 
-def _spans_of(encoding: Encoding) -> bytes:
-    return np.array(encoding.offsets, np.int32).tobytes()
+def token_spans(text: bytes, ids: bytes, sizes: np.ndarray) -> np.ndarray:
+    """First and last-plus-one character of every token of a whole text.
 
-
-@lru_cache(maxsize=2)
-def _memory(path: str) -> PieceMemory:
-    return PieceMemory(path, as_written, _spans_of, offsets=True)
-
-
-def token_spans(texts: list[str], tokenizer: str) -> list[np.ndarray]:
-    """First and last-plus-one character of every token of whole texts."""
-    memory = _memory(tokenizer)
-    cut = [cut_at_spaces(text) for text in texts]
-    memory.learn([piece for pieces in cut for piece in pieces])
-    out = []
-    for pieces in cut:
-        found = [memory[piece] for piece in pieces]
-        length = np.array([len(as_written(piece)) for piece in pieces])
-        count = np.array([len(spans) // 8 for spans in found])
-        spans = np.frombuffer(b"".join(found), np.int32).reshape(-1, 2)
-        out.append(spans + np.repeat(np.cumsum(length) - length, count)[:, None])
-    return out
+    The tokens of a byte-level BPE spell the text, so their sizes give their
+    bytes; a character split between tokens lies in the spans of all of them.
+    """
+    ends = np.cumsum(sizes[np.frombuffer(ids, "<u4")])
+    starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
+    if len(text) and not text.isascii():
+        character = np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80) - 1
+        starts, ends = character[starts], character[ends - 1] + 1
+    return np.stack((starts, ends), axis=1)
 
 
 def assign(spans: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,11 +62,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     n_crossing, the tokens among them that reach into another section.
     """
     def count(texts: list[bytes | None]) -> list[list]:
-        whole = [(text or b"").decode() for text in texts]
-        out = []
-        for text, spans in zip(whole, token_spans(whole, tokenizer)):
+        sizes, out = token_sizes(tokenizer), []
+        for raw, ids in zip(texts, encode_texts(texts, tokenizer)):
+            text = (raw or b"").decode()
             starts = section_starts(text)
-            section, crossing = assign(spans, starts)
+            section, crossing = assign(token_spans(raw or b"", ids, sizes), starts)
             out.append(list(zip(range(len(starts)), starts.tolist(), [*starts[1:].tolist(), len(text)],
                                 np.bincount(section, minlength=len(starts)).tolist(),
                                 np.bincount(section[crossing], minlength=len(starts)).tolist())))

@@ -7,9 +7,9 @@ positions with one table lookup and decode a block without a loop.
 
 Layout below ``path``:
 
-    ranks/   (rank, id), one row for each id of the vocabulary
-    blocks/  rows of consecutive documents in ascending id order: shard, place
-             (of the block in its shard), doc_ids, counts, control, data
+    ranks/      (rank, id), one row for each id of the vocabulary
+    documents/  shard, start (ids of the shard before this document), doc_id,
+                count, control, data; shards and their rows in ascending doc_id
 
 The files are written and read by Spark, so any store that it reaches will do.
 """
@@ -22,15 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from campusflow.llm.common import map_texts, ship_package, staged
+from campusflow.llm.common import map_texts, staged
 from campusflow.llm.tokens import encode_texts, load_tokenizer
 
-BLOCK_IDS = 1_000_000
-
 # Bytes taken by each of the four numbers that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 _WEIGHTS = np.array([1, 4, 16, 64], np.uint8)
-_BLOCKS = "shard int, place int, doc_ids array<long>, counts array<int>, control binary, data binary"
+_DOCUMENTS = "shard int, start long, doc_id long, count long, control binary, data binary"
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -55,14 +53,14 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out
 
 
-def _ranked_ids(encoded: DataFrame, vocabulary: int) -> np.ndarray:
+def _ranked_ids(encoded: DataFrame, vocabulary: int, kind: str) -> np.ndarray:
     """All ids, the most frequent first, ties and unused ids by number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for ids in batch.column("ids").to_pylist():
-                total += np.bincount(np.frombuffer(ids, "<u4"), minlength=vocabulary)
+                total += np.bincount(np.frombuffer(ids, kind), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -81,61 +79,55 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """
     spark = docs.sparkSession
     vocabulary = max(load_tokenizer(tokenizer).get_vocab_size(), end_id + 1)
-    end = np.array([end_id], "<u4").tobytes()
-    encoded = staged(map_texts(docs, text_col, {id_col: "doc_id"}, "ids binary",
-                               lambda texts: [[ids + end for ids in encode_texts(texts, tokenizer)]]), "token_ids")
-    order = _ranked_ids(encoded, vocabulary)
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+    def ids_of(texts: list[bytes | None]) -> list[list]:
+        found = (np.frombuffer(ids, "<u4").astype(kind) for ids in encode_texts(texts, tokenizer))
+        return [[np.append(ids, np.array(end_id, kind)).tobytes() for ids in found]]
+
+    encoded = staged(map_texts(docs, text_col, {id_col: "doc_id"}, "ids binary", ids_of), "token_ids")
+    order = _ranked_ids(encoded, vocabulary, kind)
     spark.createDataFrame(enumerate(order.tolist()), "rank int, id int").coalesce(1).write.parquet(f"{path}/ranks")
     rank = np.empty(vocabulary, np.uint32)
     rank[order] = np.arange(vocabulary)
     shared = spark.sparkContext.broadcast(rank)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = 0
+    def shorten(rows: list[bytes | None]) -> list[list]:
+        numbers = [shared.value[np.frombuffer(ids, kind)] for ids in rows]
+        return [[len(n) for n in numbers], *map(list, zip(*map(pack, numbers)))]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
         for batch in batches:
-            texts = batch.column("ids").to_pylist()
-            counts = np.array([len(ids) // 4 for ids in texts], np.int64)
-            cut = np.flatnonzero(np.diff(np.cumsum(counts) // BLOCK_IDS)) + 1
-            for part in np.split(np.arange(len(texts)), cut):
-                if len(part):
-                    ids = np.frombuffer(b"".join(texts[part[0]:part[-1] + 1]), "<u4")
-                    control, data = pack(shared.value[ids])
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("shard").slice(0, 1), pa.array([place], pa.int32()),
-                         pa.array([batch.column("doc_id").slice(part[0], len(part)).to_pylist()], pa.list_(pa.int64())),
-                         pa.array([counts[part].tolist()], pa.list_(pa.int32())),
-                         pa.array([control]), pa.array([data])],
-                        ["shard", "place", "doc_ids", "counts", "control", "data"])
-                    place += 1
+            ends = before + np.cumsum(batch.column("count").to_numpy())
+            starts = np.concatenate(([before], ends[:-1]))
+            before = int(ends[-1])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(starts), *batch.columns[1:]],
+                                             ["shard", "start", *batch.schema.names[1:]])
 
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (encoded.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-     .select(F.spark_partition_id().alias("shard"), F.col("doc_id").cast("long"), "ids")
-     .mapInArrow(blocks, _BLOCKS).write.parquet(f"{path}/blocks"))
+    packed = map_texts(encoded, "ids", ["doc_id"], "count long, control binary, data binary", shorten)
+    (packed.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+     .select(F.spark_partition_id().alias("shard"), F.col("doc_id").cast("long"), "count", "control", "data")
+     .mapInArrow(place, _DOCUMENTS).write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents as (doc_id, start, ids): ``ids`` are little-endian
     unsigned 32-bit integers and ``start`` counts the ids of all documents before."""
-    ship_package(spark)
     ranks = spark.read.parquet(f"{path}/ranks").toPandas().sort_values("rank")
-    blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
-    size = F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)
-    sizes = blocks.select("shard", "place", size.alias("n")).toPandas().sort_values(["shard", "place"])
-    before = dict(zip(zip(sizes["shard"], sizes["place"]), (sizes["n"].cumsum() - sizes["n"]).tolist()))
-    shared = spark.sparkContext.broadcast((ranks["id"].to_numpy(np.uint32), before))
+    table = spark.sparkContext.broadcast(ranks["id"].to_numpy(np.uint32))
+    rows = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
+    sizes = rows.groupBy("shard").agg(F.sum("count").alias("n")).orderBy("shard").toPandas()
+    before = spark.createDataFrame(zip(sizes["shard"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist()),
+                                   "shard int, before long")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, first = shared.value
         for batch in batches:
-            for row in batch.to_pylist():
-                counts = np.array(row["counts"], np.int64)
-                ends = np.cumsum(counts)
-                ids = table[unpack(row["control"], row["data"], int(ends[-1]))].astype("<u4").tobytes()
-                starts = ends - counts
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + first[row["shard"], row["place"]]),
-                     pa.array([ids[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
-                    ["doc_id", "start", "ids"])
-
-    return blocks.mapInArrow(decode, "doc_id long, start long, ids binary")
+            ids = [table.value[unpack(control, data, count)].astype("<u4").tobytes() for control, data, count in
+                   zip(*(batch.column(name).to_pylist() for name in ("control", "data", "count")))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
+
+    return (rows.join(F.broadcast(before), "shard")
+            .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "control", "data", "count")
+            .mapInArrow(decode, "doc_id long, start long, ids binary"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 REMEMBERED = 600_000
 
@@ -55,34 +56,75 @@ def as_written(piece: str) -> str:
     return piece[1:] if piece[:1] == "\0" else piece if piece[:1] == "\n" else " " + piece
 
 
-def ids_of(encoding: Encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
-
-
 class PieceMemory(dict):
-    """What the tokenizer makes of pieces; emptied when it holds too many."""
+    """Ids of pieces of text; emptied when it holds too many."""
 
-    def __init__(self, path: str, written: Callable[[str], str], keep: Callable[[Encoding], object] = ids_of,
-                 offsets: bool = False):
+    def __init__(self, path: str, written: Callable[[object], str]):
         super().__init__()
-        tokenizer = load_tokenizer(path)
-        self._encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
-        self._written, self._keep = written, keep
+        self.tokenizer = load_tokenizer(path)
+        self._written = written
 
     def learn(self, pieces: Iterable) -> None:
-        """Encode those of ``pieces`` that are new, in one call."""
+        """Encode those of ``pieces`` that are new."""
         new = set(pieces).difference(self)
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = set(pieces)
-        new = list(new)
-        found = self._encode([self._written(piece) for piece in new], add_special_tokens=False)
-        self.update(zip(new, map(self._keep, found)))
+        self.encode(list(new))
+
+    def encode(self, new: list) -> None:
+        found = self.tokenizer.encode_batch_fast([self._written(piece) for piece in new], add_special_tokens=False)
+        self.update((piece, np.array(encoding.ids, "<u4").tobytes()) for piece, encoding in zip(new, found))
+
+
+class ByteLevelMemory(PieceMemory):
+    """Sends plain words straight to the tokenizer's merges.
+
+    A word of letters is not split further, and signs after it start a new word.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path, as_written)
+        self._signs: dict[str, bytes] = {}
+
+    def encode(self, new: list[str]) -> None:
+        merge, other = self.tokenizer.model.tokenize, []
+        for piece in new:
+            mark = piece[:1] if piece[:1] in ("\0", "\n") else ""
+            word = piece[len(mark):].rstrip(_SIGNS)
+            if not word.isalpha():
+                other.append(piece)
+                continue
+            ids = array("I", [token.id for token in merge(_spelt(word if mark else " " + word))]).tobytes()
+            signs = piece[len(mark) + len(word):]
+            self[piece] = (self._sign_ids("\n") if mark == "\n" else b"") + ids + (self._sign_ids(signs) if signs else b"")
+        super().encode(other)
+
+    def _sign_ids(self, signs: str) -> bytes:
+        if signs not in self._signs:
+            ids = self.tokenizer.encode(signs, add_special_tokens=False).ids
+            if len(signs) > 8:
+                return np.array(ids, "<u4").tobytes()
+            self._signs[signs] = np.array(ids, "<u4").tobytes()
+        return self._signs[signs]
+
+
+_SIGNS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{|}~"
+
+
+def _spelt(word: str) -> str:
+    """A word in the letters that byte-level tokenizers use for bytes."""
+    return word.replace(" ", "\u0120") if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+
+
+# Printable bytes stand for themselves, the others for the letters from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 
 
 @lru_cache(maxsize=4)
-def byte_level_memory(path: str) -> PieceMemory:
-    return PieceMemory(path, as_written)
+def byte_level_memory(path: str) -> ByteLevelMemory:
+    return ByteLevelMemory(path)
 
 
 def encode_texts(texts: list[bytes | None], path: str) -> list[bytes]:
@@ -91,3 +133,10 @@ def encode_texts(texts: list[bytes | None], path: str) -> list[bytes]:
     cut = [cut_at_spaces((text or b"").decode()) for text in texts]
     memory.learn([piece for pieces in cut for piece in pieces])
     return [b"".join(map(memory.__getitem__, pieces)) for pieces in cut]
+
+
+@lru_cache(maxsize=4)
+def token_sizes(path: str) -> np.ndarray:
+    """Bytes of text behind each id of a byte-level BPE."""
+    tokenizer = load_tokenizer(path)
+    return np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())], np.int64)
