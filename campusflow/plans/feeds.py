@@ -4,8 +4,7 @@ wide assessment table, and profile image export."""
 from __future__ import annotations
 
 import datetime as dt
-import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -18,49 +17,41 @@ from campusflow.sources.tables import Tables
 
 @dataclass
 class CourseRules:
-    """Rule data for course ids, sections and terms (first match wins).
-
-    Templates may use class_code, yy (two-digit year), year, prev_year and
-    sem. ``full_year`` and ``excluded`` are class codes for the year.
+    """How class codes become course ids, sections and terms.
+
+    How long a course runs follows from its year level: one semester by default,
+    the whole year for ``full_year_levels``, and two years for class codes that
+    match ``two_year_patterns``, counted from the first of ``two_year_levels``.
+    A school's exceptions are data: ``exceptions`` lists (condition, course id)
+    pairs, looked at first. ``shared_levels`` share one course per subject and
+    keep the class code as section. Codes in ``excluded`` are left out, and
+    classes matching ``teachers_only`` list no students.
     """
-    course_id: list = field(default_factory=list)
-    course_id_default: str = "{class_code}_{yy}_S{sem}"
-    section: list = field(default_factory=list)
-    section_default: str = ""
-    term: list = field(default_factory=list)
-    term_default: str = "S{sem}_{year}"
-    full_year: list = field(default_factory=list)
-    excluded: list = field(default_factory=list)
-    teachers_only: list = field(default_factory=lambda: ["FocStud%"])
-
-
-# The current rule set: two-year IB and TOK terms, full-year senior courses.
-RULES_2021 = CourseRules(
-    course_id=[({"like": ["%11%TOK%"]}, "11TOK_{yy}"),
-               ({"in": ["10FLBT", "10FLIS"]}, "10FL_{yy}"),
-               ({"in": ["9DK1 English"]}, "9DK English_{yy}_S{sem}"),
-               ({"like": ["12%", "012%", "%11%IB%", "011%IB%", "10%ROT%", "010%ROT%", "FocStud%"]},
-                "{class_code}_{yy}")],
-    term=[({"like": ["%12%IB%", "%12%TOK%"]}, "2Y_{prev_year}"),
-          ({"like": ["%11%IB%", "%11%TOK%"]}, "2Y_{year}"),
-          ({"like": ["12%", "012%", "10%ROT%", "010%ROT%", "FocStud%"]}, "FY_{year}")],
-)
-
-# The older rule set, with sections for the shared health classes.
-RULES_2020 = CourseRules(
-    course_id=[({"like": ["11TOKIB%"]}, "11TOKIB_{yy}"),
-               ({"in": ["8CBHPD", "8DHHPD"]}, "8HPD_SW_{yy}"),
-               ({"in": ["9DKHPD", "9ETHPD", "9SKHPD"]}, "9HPD_SW_{yy}"),
-               ({"in": ["11AHTG218a", "11ASTG218a", "11KOTG218a"]}, "{class_code}_{yy}"),
-               ({"any": [{"level": [12]}, {"all": [{"level": [11]}, {"like": ["%IB%"]}]},
-                         {"all": [{"like": ["10%"]}, {"like": ["%ROT%"]}]}]}, "{class_code}_{yy}")],
-    section=[({"in": ["8CBHPD", "8DHHPD", "9ETHPD", "9SKHPD", "9DKHPD"]}, "{class_code}")],
-    term=[({"all": [{"like": ["12%"]}, {"like": ["%IB%"]}]}, "2Y_{prev_year}"),
-          ({"any": [{"all": [{"like": ["11%"]}, {"like": ["%IB%"]}]},
-                    {"in": ["11AHTG218a", "11ASTG218a", "11KOTG218a"]}]}, "2Y_{year}"),
-          ({"any": [{"like": ["12%"]}, {"all": [{"like": ["10%"]}, {"like": ["%ROT%"]}]}]}, "FY_{year}")],
-    teachers_only=[],
-)
+    full_year_levels: tuple[int, ...] = (12,)
+    two_year_levels: tuple[int, int] = (11, 12)
+    two_year_patterns: tuple[str, ...] = ()
+    shared_levels: tuple[int, ...] = ()
+    exceptions: tuple[tuple[dict, str], ...] = ()
+    excluded: tuple[str, ...] = ()
+    teachers_only: tuple[str, ...] = ()
+
+    def course_ids(self) -> list[tuple[dict, str]]:
+        long = {"any": [{"level": self.full_year_levels}, {"like": self.two_year_patterns}]}
+        return [*self.exceptions, (long, "{class_code}_{yy}"),
+                ({"level": self.shared_levels}, "{subject}_{yy}_S{sem}")]
+
+    def sections(self) -> list[tuple[dict, str]]:
+        return [({"level": self.shared_levels}, "{class_code}")]
+
+    def terms(self) -> list[tuple[dict, str]]:
+        first, second = ({"all": [{"like": self.two_year_patterns}, {"level": [level]}]} for level in self.two_year_levels)
+        return [(first, "2Y_{year}"), (second, "2Y_{prev_year}"), ({"level": self.full_year_levels}, "FY_{year}")]
+
+
+# Today every class is a course of its own; before, the middle years shared one
+# course per subject and told classes apart by section.
+CURRENT_RULES = CourseRules()
+SECTION_RULES = CourseRules(shared_levels=(7, 8, 9))
 
 
 def class_level(code: F.Column) -> F.Column:
@@ -69,7 +60,7 @@ def class_level(code: F.Column) -> F.Column:
 
 def course_enrollments(student_classes: DataFrame, student_years: DataFrame, timetable: DataFrame,
                        people: DataFrame, year: int, semester: int, as_of: dt.date,
-                       rules: CourseRules = RULES_2021) -> DataFrame:
+                       rules: CourseRules = CURRENT_RULES) -> DataFrame:
     """Students in years 3-12 and teachers of academic classes, with an email,
     and their course id, section, term id and status, less exclusions."""
     person = people.select(F.col("person_id").alias("user_id"), F.col("occup_email").alias("email"),
@@ -78,10 +69,10 @@ def course_enrollments(student_classes: DataFrame, student_years: DataFrame, tim
     sc = student_classes.filter((F.col("file_year") == year) & (F.col("file_semester") == semester)
                                 & (F.col("file_type") == "A"))
     sy = student_years.filter(F.col("file_year") == year).dropDuplicates(["student_id", "file_year"])
-    status = enrollment_status(sc, student_years, as_of).withColumnRenamed("status", "enrollment_status")
+    status = (enrollment_status(sc, student_years, as_of, keep=("stop_date",)).distinct()
+              .withColumnRenamed("status", "enrollment_status"))
     students = (status.join(sy.select("student_id", "year_level", "status"), "student_id")
                 .filter(F.col("year_level").between(3, 12))
-                .join(sc.select("student_id", "class_code", "stop_date").distinct(), ["student_id", "class_code"])
                 .select(F.col("student_id").alias("user_id"), "class_code", "stop_date", "enrollment_status",
                         F.when(F.col("status") == "LEF", "deleted").otherwise("active").alias("user_status"),
                         F.lit("Student").alias("role")))
@@ -101,20 +92,18 @@ def course_enrollments(student_classes: DataFrame, student_years: DataFrame, tim
         enrol = enrol.filter(~(only & (F.col("role") == "Student")))
     if rules.excluded:
         enrol = enrol.filter(~code.isin(rules.excluded))
-    fy = [({"in": rules.full_year}, "{class_code}_{yy}")] if rules.full_year else []
-    fy_term = [({"in": rules.full_year}, "FY_{year}")] if rules.full_year else []
     lvl = class_level(code)
     enrol = enrol.withColumns({"yy": F.lit(f"{year % 100:02d}"), "year": F.lit(str(year)),
                                "prev_year": F.lit(str(year - 1)), "sem": F.lit(str(semester)),
-                               "class_year_level": lvl})
+                               "class_year_level": lvl, "subject": F.regexp_extract(code, r"^\d*\D*", 0)})
     out = enrol.select(
         F.lit(year).alias("file_year"), F.lit(semester).alias("file_semester"), "user_id", "email", "first_name",
         "preferred_name", "last_name", "user_status", "role", "class_code", "class_year_level", "stop_date",
         "enrollment_status",
-        first_match(rules.course_id + fy, rules.course_id_default, code, lvl).alias("course_id"),
-        F.when(F.col("role") == "Student", first_match(rules.section, rules.section_default, code, lvl))
-        .otherwise(F.lit(rules.section_default)).alias("course_section"),
-        first_match(rules.term + fy_term, rules.term_default, code, lvl).alias("term_id"))
+        first_match(rules.course_ids(), "{class_code}_{yy}_S{sem}", code, lvl).alias("course_id"),
+        F.when(F.col("role") == "Student", first_match(rules.sections(), "", code, lvl))
+        .otherwise(F.lit("")).alias("course_section"),
+        first_match(rules.terms(), "S{sem}_{year}", code, lvl).alias("term_id"))
     return out
 
 
@@ -155,32 +144,31 @@ def export_blobs(requests: DataFrame, blobs: DataFrame, key: str, blob: str, out
                  suffix: str = ".jpg") -> DataFrame:
     """Writes each requested key's blob to ``out_dir``/<key><suffix> from the
     executors and returns (key, status, path): the number of bytes written,
-    0 when there is no blob, -1 when the write failed. ``out_dir`` must be a
-    folder every executor can write to."""
+    0 when there is no blob, -1 when the write failed. ``out_dir`` is a folder or
+    URI that every executor can write to."""
     import pyarrow as pa
+    from pyarrow.fs import FileSystem
 
     joined = requests.select(key).distinct().join(blobs.select(key, blob), key, "left")
+    folder = "file://" + out_dir.removeprefix("file:") if out_dir.startswith(("/", "file:/")) and "://" not in out_dir else out_dir
 
     def write(batches):
-        os.makedirs(out_dir, exist_ok=True)
+        store, root = FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
         for b in batches:
-            keys = b.column(key).to_pylist()
-            data = b.column(blob).to_pylist()
-            status, paths = [], []
-            for k, d in zip(keys, data):
-                if d is None:
-                    status.append(0)
-                    paths.append(None)
-                    continue
-                p = os.path.join(out_dir, f"{k}{suffix}")
-                try:
-                    with open(p, "wb") as fh:
-                        fh.write(d)
-                    status.append(len(d))
-                    paths.append(p)
-                except OSError:
-                    status.append(-1)
-                    paths.append(p)
+            keys, status, paths = b.column(key).to_pylist(), [], []
+            for k, data in zip(keys, b.column(blob).to_pylist()):
+                path = None if data is None else f"{root}/{k}{suffix}"
+                size = 0
+                if path:
+                    try:
+                        with store.open_output_stream(path) as out:
+                            out.write(data)
+                        size = len(data)
+                    except OSError:
+                        size = -1
+                status.append(size)
+                paths.append(path)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(status, pa.int64()),
                                               pa.array(paths, pa.string())], names=[key, "status", "path"])
 
@@ -198,13 +186,13 @@ def _semester_now(t: Tables) -> tuple[int, int, dt.date]:
 def course_enrollments_feed_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     y, s, d = _semester_now(t)
-    return course_enrollments(t.student_classes, t.student_years, t.class_timetable, t.people, y, s, d, RULES_2021)
+    return course_enrollments(t.student_classes, t.student_years, t.class_timetable, t.people, y, s, d, CURRENT_RULES)
 
 
 def course_enrollments_feed_2020_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     y, s, d = _semester_now(t)
-    return course_enrollments(t.student_classes, t.student_years, t.class_timetable, t.people, y, s, d, RULES_2020)
+    return course_enrollments(t.student_classes, t.student_years, t.class_timetable, t.people, y, s, d, SECTION_RULES)
 
 
 def assessment_results_wide_job(spark: SparkSession, root: str) -> DataFrame:

@@ -96,17 +96,18 @@ def household_expansion(students: DataFrame, contacts: DataFrame, people: DataFr
     return both.groupBy("student_id", "person_id").agg(F.min("role").alias("role"))
 
 
-def valid_country(address: F.Column) -> F.Column:
-    return F.when(address.isNotNull() & F.coalesce(address["valid_flag"], F.lit(False)), address["country_code"])
-
-
 def address_countries(people: DataFrame) -> DataFrame:
-    """Country from the person's valid address, else the spouse's; keeps
-    domestic ('AU'), blank or unknown."""
-    spouse = people.select(F.col("person_id").alias("spouse_id"), valid_country(F.col("address")).alias("_sc"))
-    r = (people.select("person_id", "spouse_id", valid_country(F.col("address")).alias("_own"))
+    """Country of the person's own valid address, or of the spouse's if their own
+    is missing or not valid; keeps domestic ('AU'), blank or unknown.
+
+    A valid address without a country stays unknown, whatever the spouse's says.
+    """
+    valid = F.col("address").isNotNull() & F.coalesce(F.col("address.valid_flag"), F.lit(False))
+    country = F.when(valid, F.col("address.country_code"))
+    spouse = people.select(F.col("person_id").alias("spouse_id"), country.alias("_spouse"))
+    r = (people.select("person_id", "spouse_id", valid.alias("_valid"), country.alias("_own"))
          .join(spouse, "spouse_id", "left")
-         .select("person_id", F.coalesce("_own", "_sc").alias("country")))
+         .select("person_id", F.when(F.col("_valid"), F.col("_own")).otherwise(F.col("_spouse")).alias("country")))
     c = F.upper(F.trim("country"))
     return r.filter(F.col("country").isNull() | (c == "") | (c == "AU"))
 
@@ -401,9 +402,9 @@ SELECT student_id, person_id, min(role) AS role FROM u GROUP BY ALL
 
 ADDRESS_COUNTRY_RESOLUTION_SQL = """
 WITH r AS (
-  SELECT p.person_id, coalesce(
-    CASE WHEN p.address IS NOT NULL AND coalesce(p.address.valid_flag, false) THEN p.address.country_code END,
-    CASE WHEN s.address IS NOT NULL AND coalesce(s.address.valid_flag, false) THEN s.address.country_code END) AS country
+  SELECT p.person_id, CASE
+    WHEN p.address IS NOT NULL AND coalesce(p.address.valid_flag, false) THEN p.address.country_code
+    WHEN s.address IS NOT NULL AND coalesce(s.address.valid_flag, false) THEN s.address.country_code END AS country
   FROM people p LEFT JOIN people s ON s.person_id = p.spouse_id
 )
 SELECT * FROM r WHERE country IS NULL OR trim(country) = '' OR upper(trim(country)) = 'AU'

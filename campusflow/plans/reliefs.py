@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from campusflow.functions import calendar as cal
 from campusflow.functions import codes
-from campusflow.operators.joins import sized_broadcast
 from campusflow.plans.schedule import norm_code, staff_lookup
 from campusflow.session import work_path
 from campusflow.sources import xml
@@ -88,7 +87,7 @@ def load_reliefs(import_files: DataFrame, timetable: DataFrame, people: DataFram
             .select("relief_date", "period_number", "class_code", "staff_id").distinct())
     valid = reps.join(held.select("relief_date", "period_number", "class_code").distinct(),
                       ["relief_date", "period_number", "class_code"], "left_semi")
-    staff = sized_broadcast(staff_lookup(people))
+    staff = staff_lookup(people)
     absent = (valid.join(staff.select(F.col("code").alias("absent_code"), F.col("person_id").alias("_absent_id")),
                          "absent_code"))
     others = (absent.join(held.withColumnRenamed("class_code", "_other").withColumnRenamed("staff_id", "_absent_id"),

@@ -12,12 +12,13 @@ school-wide pastoral care group does not land on one task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from campusflow.functions import calendar as cal
-from campusflow.operators.joins import sized_broadcast
 from campusflow.plans import params
+from campusflow.session import work_path
 from campusflow.sources.tables import Tables
 
 SPAN_COLUMNS = ["class_date", "class_code", "first_period", "last_period", "start_ts", "end_ts"]
@@ -104,7 +105,8 @@ def presence_by_period(spark: SparkSession, timetable: DataFrame, student_classe
     A student is present with no sign-in, sign-out or all-day event that day,
     or with at least one such event that is not an all-day absence and is
     neither a sign-in after the period's end nor a sign-out before its start.
-    Students in year 6 or below are removed only by an all-day absence.
+    Students in year 6 or below are removed only by an all-day absence, and an
+    event without a time removes nobody.
     """
     periods = (schedule_expansion(timetable, dates_frame(spark, [day]))
                .select("class_date", "period_number", "class_code", "start_ts", "end_ts").distinct()
@@ -113,19 +115,19 @@ def presence_by_period(spark: SparkSession, timetable: DataFrame, student_classe
     enrolled = (current_memberships(student_classes, day, check_start=False)
                 .filter((F.col("file_year") == day.year) & (F.col("file_semester") == (1 if day.month <= 6 else 2)))
                 .select("student_id", "file_year", "file_semester", "class_code").distinct())
-    members = enrolled.join(sized_broadcast(periods), ["file_year", "file_semester", "class_code"])
+    members = enrolled.join(periods, ["file_year", "file_semester", "class_code"])
     events = (current_events(absence_events)
               .filter((F.col("event_date") == F.lit(day))
                       & F.col("event_type").isin("AllDayAbsence", "SignIn", "SignOut"))
               .select("student_id", "event_type", cal.at_seconds("event_date", "event_time").alias("event_ts")))
     levels = _year_levels(student_years, day.year)
-    joined = (members.join(sized_broadcast(events), "student_id", "left")
+    joined = (members.join(events, "student_id", "left")
               .join(levels, "student_id", "left"))
     junior = F.coalesce(F.col("year_level") <= 6, F.lit(False))
     et = F.col("event_type")
     keeps = (et != "AllDayAbsence") & (
-        junior | (~((et == "SignIn") & (F.col("event_ts") > F.col("end_ts")))
-                  & ~((et == "SignOut") & (F.col("event_ts") < F.col("start_ts")))))
+        junior | ~F.coalesce(((et == "SignIn") & (F.col("event_ts") > F.col("end_ts")))
+                             | ((et == "SignOut") & (F.col("event_ts") < F.col("start_ts"))), F.lit(False)))
     present = et.isNull() | F.coalesce(keeps, F.lit(False))
     return (joined.filter(present)
             .select("class_date", "period_number", "class_code", "student_id").distinct())
@@ -154,7 +156,6 @@ def missing_rolls(spark: SparkSession, timetable: DataFrame, student_classes: Da
     deadline = as_of - dt.timedelta(minutes=delay_minutes)
     spans = class_spans(spark, timetable, day).filter(F.col("end_ts") <= F.lit(deadline))
     spans = spans.withColumn("file_year", F.lit(day.year)).withColumn("file_semester", F.lit(1 if day.month <= 6 else 2))
-    spans = sized_broadcast(spans)
     in_span = (F.col("p") >= F.col("first_period")) & (F.col("p") <= F.col("last_period"))
 
     day_tt = (timetable.filter((F.col("file_year") == day.year) & (F.col("file_semester") == (1 if day.month <= 6 else 2))
@@ -178,7 +179,7 @@ def missing_rolls(spark: SparkSession, timetable: DataFrame, student_classes: Da
     events = (current_events(absence_events).filter(F.col("event_date") == F.lit(day))
               .select("student_id", "event_type", "in_out",
                       cal.at_seconds("event_date", "event_time").alias("event_ts")))
-    with_events = enrolled.join(sized_broadcast(events), "student_id", "left")
+    with_events = enrolled.join(events, "student_id", "left")
     per_student = (with_events.groupBy("class_code", "first_period", "student_id")
                    .agg(F.count("event_type").alias("_n"),
                         F.sum(F.when(_excludes(F.col("event_type"), F.col("in_out"), F.col("event_ts"),
@@ -215,7 +216,7 @@ def resolve_staff(df: DataFrame, column: str, staff: DataFrame, name: str) -> Da
 
 def staff_identity(period_log: DataFrame, people: DataFrame) -> DataFrame:
     """Relief rows with the absent and relief teacher resolved to active staff."""
-    staff = sized_broadcast(staff_lookup(people))
+    staff = staff_lookup(people)
     reliefs = period_log.filter(F.col("kind") == "relief")
     r = resolve_staff(reliefs, "teacher_code", staff, "teacher_staff_id")
     r = resolve_staff(r, "relief_teacher_code", staff, "relief_staff_id")
@@ -231,7 +232,7 @@ def pending_reminders(missing: DataFrame, period_log: DataFrame, people: DataFra
     relief; classes outside years 07-12; reminders already in ``reminder_log``
     (class_date, period_number, class_code, staff_id).
     """
-    staff = sized_broadcast(staff_lookup(people))
+    staff = staff_lookup(people)
     cands = missing.select(*SPAN_COLUMNS, F.col("staff_id").alias("class_staff_id"),
                            F.explode(F.sequence("first_period", "last_period")).alias("period_number"))
     reliefs = resolve_staff(period_log.filter(F.col("kind") == "relief"), "relief_teacher_code", staff, "relief_id")
@@ -255,6 +256,23 @@ def pending_reminders(missing: DataFrame, period_log: DataFrame, people: DataFra
     return out
 
 
+def issue_reminders(missing: DataFrame, period_log: DataFrame, people: DataFrame, log_path: str) -> DataFrame:
+    """Pending reminders, appended to the reminder log below ``log_path``.
+
+    Each run stores its own part of the log, so a second run over the same rolls
+    finds them logged and returns none.
+    """
+    spark = missing.sparkSession
+    schema = ("class_date date, period_number int, class_code string, staff_id long, start_ts timestamp, "
+              "end_ts timestamp, run string")
+    run = uuid.uuid4().hex
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("run").parquet(log_path)
+    log = spark.read.schema(schema).option("recursiveFileLookup", "false").parquet(log_path)
+    pending = pending_reminders(missing, period_log, people, log)
+    pending.write.parquet(f"{log_path.rstrip('/')}/run={run}")
+    return spark.read.schema(pending.schema).parquet(f"{log_path.rstrip('/')}/run={run}")
+
+
 def events_in_spans(spark: SparkSession, timetable: DataFrame, student_classes: DataFrame,
                     absence_events: DataFrame, as_of: dt.datetime, delay_minutes: int = 15) -> DataFrame:
     """In-force timed events of enrolled students falling inside ended spans."""
@@ -264,7 +282,7 @@ def events_in_spans(spark: SparkSession, timetable: DataFrame, student_classes:
     members = (current_memberships(student_classes, day)
                .filter((F.col("file_year") == day.year) & (F.col("file_semester") == (1 if day.month <= 6 else 2)))
                .select("class_code", "student_id").distinct())
-    span_members = members.join(sized_broadcast(spans), "class_code")
+    span_members = members.join(spans, "class_code")
     events = (current_events(absence_events)
               .filter((F.col("event_date") == F.lit(day)) & F.col("event_time").isNotNull())
               .select("event_seq", "student_id", cal.at_seconds("event_date", "event_time").alias("event_ts")))
@@ -299,12 +317,13 @@ def school_level(year_level: Column) -> Column:
             .when(year_level <= 12, "Senior").otherwise("Other"))
 
 
-def enrollment_status(student_classes: DataFrame, student_years: DataFrame, as_of: dt.date) -> DataFrame:
+def enrollment_status(student_classes: DataFrame, student_years: DataFrame, as_of: dt.date,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Active or Deleted per membership at ``as_of``.
 
     Senior classes (years 11-12) stopping in October-December stay Active
     from October to January; otherwise a stopped membership or a student who
-    has left is Deleted.
+    has left is Deleted. ``keep`` names further membership columns to return.
     """
     left = (student_years.filter(F.col("status") == "LEF")
             .select("student_id", "file_year", F.lit(True).alias("_left")).distinct())
@@ -314,7 +333,7 @@ def enrollment_status(student_classes: DataFrame, student_years: DataFrame, as_o
     status = (F.when(F.coalesce(carry, F.lit(False)), "Active")
               .when(F.coalesce(deleted, F.lit(False)), "Deleted").otherwise("Active"))
     return (student_classes.join(left, ["student_id", "file_year"], "left")
-            .select("student_id", "file_year", "file_semester", "class_code", status.alias("status")))
+            .select("student_id", "file_year", "file_semester", "class_code", *keep, status.alias("status")))
 
 
 # ---------------------------------------------------------------- bindings
@@ -378,10 +397,10 @@ def missing_class_rolls_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roll_reminders_pending_job(spark: SparkSession, root: str) -> DataFrame:
-    """Reminders at 13:00 on the latest school day, with an empty reminder log."""
+    """Reminders at 13:00 on the latest school day, written to a reminder log of their own."""
     t = Tables(spark, root)
     missing = missing_class_rolls_job(spark, root)
-    return pending_reminders(missing, t.period_log, t.people)
+    return issue_reminders(missing, t.period_log, t.people, work_path(spark, "reminder_log"))
 
 
 def events_within_class_spans_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,6 @@ import io
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from campusflow.functions import contact as ct
-from campusflow.operators.joins import sized_broadcast
 from campusflow.operators.maintenance import apply_overrides, suppress_recent
 from campusflow.plans import households, params
 from campusflow.plans.schedule import current_events, current_memberships, dates_frame, presence_by_period
@@ -61,7 +60,7 @@ def co_travellers(boardings: DataFrame, seed: int, dates: list[dt.date]) -> Data
         F.col("travel_date").isin(list(dates)))
     seed_trips = (on_dates.filter(F.col("student_id") == seed).select("trip", "travel_date").distinct())
     riders = on_dates.filter(F.col("student_id").isNotNull() & (F.col("student_id") != seed))
-    return (riders.join(sized_broadcast(seed_trips), ["trip", "travel_date"])
+    return (riders.join(seed_trips, ["trip", "travel_date"])
             .select("student_id", "trip", "travel_date").distinct())
 
 
@@ -76,8 +75,8 @@ def shared_slots(seed: DataFrame, timetable: DataFrame) -> DataFrame:
              .filter(F.col("_room").isNotNull() & (F.col("_room") != "")).distinct())
     staff = seed_rows.filter(F.col("staff_id").isNotNull()).select(*SLOT_KEYS, "staff_id").distinct()
     tt = timetable.select(*SLOT_KEYS, "class_code", F.upper(F.trim("room")).alias("_room"), "staff_id")
-    by_room = tt.join(sized_broadcast(rooms), SLOT_KEYS + ["_room"]).select(*SLOT_KEYS, "class_code", F.lit(2).alias("_p"))
-    by_staff = tt.join(sized_broadcast(staff), SLOT_KEYS + ["staff_id"]).select(*SLOT_KEYS, "class_code", F.lit(3).alias("_p"))
+    by_room = tt.join(rooms, SLOT_KEYS + ["_room"]).select(*SLOT_KEYS, "class_code", F.lit(2).alias("_p"))
+    by_staff = tt.join(staff, SLOT_KEYS + ["staff_id"]).select(*SLOT_KEYS, "class_code", F.lit(3).alias("_p"))
     seeds = seed.select(*SLOT_KEYS, "class_code", F.lit(1).alias("_p"))
     allrows = seeds.unionByName(by_room).unionByName(by_staff)
     best = allrows.groupBy(*SLOT_KEYS, "class_code").agg(F.min("_p").alias("_p"))
@@ -149,7 +148,7 @@ def trace_contacts(spark: SparkSession, t: Tables, seed_student: int, dates: lis
                                          F.lit(day.isoweekday() % 7).alias("day_number"), "period_number",
                                          "class_code")
         slots = shared_slots(seed_slots, t.class_timetable).select("period_number", "class_code")
-        on_site = present.join(sized_broadcast(slots), ["period_number", "class_code"]).select(
+        on_site = present.join(slots, ["period_number", "class_code"]).select(
             "student_id", F.lit(day).alias("contact_date"), F.lit("class").alias("via"))
         frames.append(on_site)
     bus = co_travellers(t.bus_boardings, seed_student, dates).select(

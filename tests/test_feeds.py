@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from campusflow.plans import feeds
 
 
@@ -22,20 +24,27 @@ def _tables(spark, codes):
 
 
 def test_course_rules(spark):
-    codes = ["11TOKIB1", "12ENG01A", "07MAT01A", "12HISIB", "FocStud1", "8CBHPD"]
-    sc, sy, tt, people = _tables(spark, codes)
+    # Class codes are made up for the test.
+    sc, sy, tt, people = _tables(spark, ["12XYZ01", "07XYZ02", "11TWO1", "12TWO1", "STAFFROOM"])
+    rules = feeds.CourseRules(two_year_patterns=("%TWO%",), teachers_only=("STAFF%",))
     new = {(r.class_code, r.role): r for r in
-           feeds.course_enrollments(sc, sy, tt, people, 2024, 2, dt.date(2024, 8, 1)).collect()}
-    assert new[("11TOKIB1", "Student")].course_id == "11TOK_24" and new[("11TOKIB1", "Student")].term_id == "2Y_2024"
-    assert new[("12ENG01A", "Student")].course_id == "12ENG01A_24" and new[("12ENG01A", "Student")].term_id == "FY_2024"
-    assert new[("07MAT01A", "Student")].course_id == "07MAT01A_24_S2" and new[("07MAT01A", "Student")].term_id == "S2_2024"
-    assert new[("12HISIB", "Student")].term_id == "2Y_2023"
-    assert ("FocStud1", "Student") not in new and ("FocStud1", "Teacher") in new
+           feeds.course_enrollments(sc, sy, tt, people, 2024, 2, dt.date(2024, 8, 1), rules).collect()}
+    found = {code: (r.course_id, r.term_id) for (code, role), r in new.items() if role == "Student"}
+    assert found == {"12XYZ01": ("12XYZ01_24", "FY_2024"), "07XYZ02": ("07XYZ02_24_S2", "S2_2024"),
+                     "11TWO1": ("11TWO1_24", "2Y_2024"), "12TWO1": ("12TWO1_24", "2Y_2023")}
+    assert ("STAFFROOM", "Teacher") in new
     old = {(r.class_code, r.role): r for r in
-           feeds.course_enrollments(sc, sy, tt, people, 2024, 2, dt.date(2024, 8, 1), feeds.RULES_2020).collect()}
-    assert old[("8CBHPD", "Student")].course_id == "8HPD_SW_24" and old[("8CBHPD", "Student")].course_section == "8CBHPD"
-    assert old[("8CBHPD", "Teacher")].course_section == ""
-    assert ("FocStud1", "Student") in old
+           feeds.course_enrollments(sc, sy, tt, people, 2024, 2, dt.date(2024, 8, 1), feeds.SECTION_RULES).collect()}
+    assert (old["07XYZ02", "Student"].course_id, old["07XYZ02", "Student"].course_section) == ("07XYZ_24_S2", "07XYZ02")
+    assert old["07XYZ02", "Teacher"].course_section == ""
+
+
+def test_repeated_membership_keeps_its_own_status(spark):
+    sc, sy, tt, people = _tables(spark, ["07XYZ02"])
+    twice = sc.unionByName(sc.withColumn("stop_date", F.lit(dt.date(2024, 7, 10))))
+    out = feeds.course_enrollments(twice, sy, tt, people, 2024, 2, dt.date(2024, 8, 1)).filter("role = 'Student'")
+    assert {(r.stop_date, r.enrollment_status) for r in out.collect()} == {(None, "Active"), (dt.date(2024, 7, 10), "Deleted")}
+    assert out.count() == 2
 
 
 def test_feed_jobs_run(spark, sf_mid):
