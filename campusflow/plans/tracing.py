@@ -183,9 +183,9 @@ def bus_file_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _required_days(b: DataFrame) -> DataFrame:
-    """Every date of the feed's latest year, from its first to its last boarding."""
+    """Every date of the feed, from its first to its last boarding."""
     r = b.agg(F.min(F.to_date("boarding_ts")), F.max(F.to_date("boarding_ts"))).first()
-    start = max(r[0], dt.date(r[1].year, 1, 1))
+    start = r[0]
     return b.sparkSession.range((r[1] - start).days + 1).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("required_date"))
 
@@ -270,7 +270,7 @@ FROM bus_boardings WHERE file_date = (SELECT max(CAST(boarding_ts AS DATE)) FROM
 
 BUS_FEED_COVERAGE_GAPS_SQL = """
 WITH r AS (SELECT max(CAST(boarding_ts AS DATE)) AS e, min(CAST(boarding_ts AS DATE)) AS s FROM bus_boardings),
-req AS (SELECT CAST(unnest(generate_series(greatest(s, make_date(year(e), 1, 1)), e, INTERVAL 1 DAY)) AS DATE) AS d FROM r)
+req AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS d FROM r)
 SELECT d AS missing_date FROM req
 WHERE d NOT IN (SELECT CAST(boarding_ts AS DATE) FROM bus_boardings WHERE boarding_ts IS NOT NULL)
 """
