@@ -27,6 +27,7 @@ from campusflow.llm.windows import RangeHash, anchors, letter_terms, places_by_d
 
 LENGTH = 400
 ANCHOR = 64
+FEW = 40  # suffixes that are compared one by one; more are matched by hashes
 
 _RUN = "shard int, doc_ids array<long>, places array<int>, shared array<int>, rests array<binary>, lefts array<binary>"
 _SPANS = "doc_id long, start int, end int"
@@ -94,9 +95,16 @@ def repeated_spans(common: list[int], sizes: list[int], lefts: list[bytes], leng
     Gives (suffix, start, end) relative to the suffix.
     """
     n, most = len(sizes), length - anchor
-    if n == 2:
-        left = shared_bytes(lefts[0][::-1], lefts[1][::-1])
-        return [(i, -left, common[1]) for i in (0, 1)] if left + common[1] >= length else []
+    if n <= FEW:
+        spans, reverse = set(), [left[::-1] for left in lefts]
+        for i in range(n):
+            right = sizes[i]
+            for j in range(i + 1, n):
+                right = min(right, common[j])
+                left = shared_bytes(reverse[i], reverse[j])
+                if left + right >= length:
+                    spans |= {(i, -left, right), (j, -left, right)}
+        return list(spans)
     padded = np.frombuffer(b"".join(left[::-1].ljust(most, b"\0") for left in lefts), np.uint8).reshape(n, most)
     terms, before = letter_terms(padded), np.array([len(left) for left in lefts])
     hashes = np.zeros(n, np.uint64)
