@@ -59,8 +59,8 @@ def _ranked_ids(encoded: DataFrame, vocabulary: int, kind: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column("ids").to_pylist():
-                total += np.bincount(np.frombuffer(ids, kind), minlength=vocabulary)
+            every = b"".join(batch.column("ids").to_pylist())
+            total += np.bincount(np.frombuffer(every, kind), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

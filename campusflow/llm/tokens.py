@@ -77,35 +77,42 @@ class PieceMemory(dict):
         self.update((piece, np.array(encoding.ids, "<u4").tobytes()) for piece, encoding in zip(new, found))
 
 
-class ByteLevelMemory(PieceMemory):
-    """Sends plain words straight to the tokenizer's merges.
+class ByteLevelMemory(dict):
+    """Ids of the pieces that :func:`cut_at_spaces` gives, found when first asked for.
 
-    A word of letters is not split further, and signs after it start a new word.
+    Plain words go straight to the tokenizer's merges: a word of letters is not
+    split further, and signs after it start a new word. Emptied when it holds too
+    many pieces.
     """
 
     def __init__(self, path: str):
-        super().__init__(path, as_written)
+        super().__init__()
+        self.tokenizer = load_tokenizer(path)
         self._signs: dict[str, bytes] = {}
 
-    def encode(self, new: list[str]) -> None:
-        merge, other = self.tokenizer.model.tokenize, []
-        for piece in new:
-            mark = piece[:1] if piece[:1] in ("\0", "\n") else ""
-            word = piece[len(mark):].rstrip(_SIGNS)
-            if not word.isalpha():
-                other.append(piece)
-                continue
-            ids = array("I", [token.id for token in merge(_spelt(word if mark else " " + word))]).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        mark = piece[:1] if piece[:1] in ("\0", "\n") else ""
+        word = piece[len(mark):].rstrip(_SIGNS)
+        if word.isalpha():
+            merged = self.tokenizer.model.tokenize(_spelt(word if mark else " " + word))
+            ids = array("I", [token.id for token in merged]).tobytes()
             signs = piece[len(mark) + len(word):]
-            self[piece] = (self._sign_ids("\n") if mark == "\n" else b"") + ids + (self._sign_ids(signs) if signs else b"")
-        super().encode(other)
+            ids = (self._sign_ids("\n") if mark == "\n" else b"") + ids + (self._sign_ids(signs) if signs else b"")
+        else:
+            ids = self._encode(as_written(piece))
+        self[piece] = ids
+        return ids
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _sign_ids(self, signs: str) -> bytes:
         if signs not in self._signs:
-            ids = self.tokenizer.encode(signs, add_special_tokens=False).ids
             if len(signs) > 8:
-                return np.array(ids, "<u4").tobytes()
-            self._signs[signs] = np.array(ids, "<u4").tobytes()
+                return self._encode(signs)
+            self._signs[signs] = self._encode(signs)
         return self._signs[signs]
 
 
@@ -131,7 +138,6 @@ def encode_texts(texts: list[bytes | None], path: str) -> list[bytes]:
     """Ids of whole texts under a byte-level BPE, as little-endian unsigned 32-bit integers."""
     memory = byte_level_memory(path)
     cut = [cut_at_spaces((text or b"").decode()) for text in texts]
-    memory.learn([piece for pieces in cut for piece in pieces])
     return [b"".join(map(memory.__getitem__, pieces)) for pieces in cut]
 
 
