@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from campusflow.llm.common import map_texts
-from campusflow.llm.windows import RangeHash, anchors, places_by_document, repeated, spots, with_ids
+from campusflow.llm.windows import RangeHash, anchors, per_hash, places_by_document, repeated, spots, with_ids
 
 WINDOW = 20
 FIRST_LEVEL = 10
@@ -62,8 +62,9 @@ def repeated_words(docs: DataFrame, window: int = WINDOW, first_level: int = FIR
         return hashes[alive], alive
 
     last = spots(rows, settle, "places")
-    first = last.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    later = last.join(first, "hash").filter(F.struct("doc_id", "place") > F.col("first"))
+    spot = F.struct("doc_id", "place")
+    first = last.groupBy("hash").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).filter("first != last")
+    later = per_hash(last, first.drop("last"), "first_passages").filter(spot > F.col("first"))
     return places_by_document(later.select("doc_id", "place"), "later_passages")
 
 

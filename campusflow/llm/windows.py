@@ -97,8 +97,18 @@ def places_by_document(found: DataFrame, name: str) -> DataFrame:
     return staged(found.groupBy("doc_id").agg(F.collect_set("place").alias("places")), name)
 
 
+def per_hash(found: DataFrame, facts: DataFrame, name: str) -> DataFrame:
+    """``found`` joined with ``facts``, which has one row for some of its hashes.
+
+    The facts are stored first. Both sides then come straight from a shuffle, so
+    adaptive execution can split the partition of a very common hash. They are never
+    broadcast, as they grow with the corpus.
+    """
+    return found.join(staged(facts, name).hint("merge"), "hash")
+
+
 def repeated(found: DataFrame) -> DataFrame:
     """The spots whose hash occurs at two different ones."""
     spot = F.struct("doc_id", "place")
     twice = found.groupBy("hash").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).filter("low != high")
-    return found.join(twice.select("hash"), "hash")
+    return per_hash(found, twice.select("hash"), "repeated_hashes")
