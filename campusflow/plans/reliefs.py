@@ -3,8 +3,7 @@
 The organiser files are parsed on the executors. Loading works on a set of
 days in one job - the latest file received on each day, that day's branch of
 it - so a backfill over years is one distributed pass, and the single-day
-load is the same plan with one day. Staff are looked up by normalised code
-through a size-checked broadcast.
+load is the same plan with one day. Staff are looked up by normalised code.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from campusflow.functions import calendar as cal
 from campusflow.functions import codes
+from campusflow.plans.relief_store import KEEP_DAYS, log_emails, store_reliefs, stored_reliefs
 from campusflow.plans.schedule import norm_code, staff_lookup
 from campusflow.session import work_path
 from campusflow.sources import xml
@@ -41,12 +41,13 @@ def align_period_codes(shredded: DataFrame) -> DataFrame:
                            codes.period_code(pn).alias("back_code"))
 
 
-def _all_replacements(docs: DataFrame) -> DataFrame:
-    """Every (file, date branch, replacement), with the branch's date parsed."""
-    dates = docs.select("file_id", "received_ts", F.explode("doc.Dates.Date").alias("d"))
-    reps = dates.select("file_id", "received_ts", F.to_date(F.col("d.DateString"), "d/MM/yyyy").alias("relief_date"),
-                        F.explode("d.PeriodReplacements.PeriodReplacement").alias("r"))
-    return reps.select("file_id", "received_ts", "relief_date",
+def _replacements_on_arrival(files: DataFrame) -> DataFrame:
+    """Each file's replacements for the day it was received; other dates are dropped before they become rows."""
+    today = F.date_format("received_day", "d/MM/yyyy")
+    branch = F.filter("doc.Dates.Date", lambda d: d["DateString"] == today)
+    dates = files.select("file_id", F.col("received_day").alias("relief_date"), F.explode(branch).alias("d"))
+    reps = dates.select("file_id", "relief_date", F.explode("d.PeriodReplacements.PeriodReplacement").alias("r"))
+    return reps.select("file_id", "relief_date",
                        xml.text(F.col("r.PeriodCode")).alias("period_code"),
                        xml.text(F.col("r.ClassCode")).alias("class_code"),
                        xml.text(F.col("r.ReferenceTeacherCode")).alias("absent_raw"),
@@ -74,9 +75,7 @@ def load_reliefs(import_files: DataFrame, timetable: DataFrame, people: DataFram
     if days is not None:
         docs = docs.filter(F.to_date("received_ts").isin(list(days)))
     files = latest_files(docs).cache()
-    reps = (_all_replacements(files.drop("received_day").withColumnRenamed("received_ts", "received_ts"))
-            .join(files.select("file_id", "received_day"), "file_id")
-            .filter(F.col("relief_date") == F.col("received_day")).drop("received_day", "received_ts"))
+    reps = _replacements_on_arrival(files)
     reps = reps.select("file_id", "relief_date", codes.period_number(F.col("period_code")).alias("period_number"),
                        "class_code", norm_code(F.col("absent_raw")).alias("absent_code"),
                        norm_code(F.col("relief_raw")).alias("relief_code")).filter(F.col("relief_code") != "")
@@ -117,26 +116,6 @@ def load_reliefs(import_files: DataFrame, timetable: DataFrame, people: DataFram
             .select(*RELIEF_COLUMNS))
 
 
-def retain_reliefs(history: DataFrame, new_rows: DataFrame, day: dt.date, as_of: dt.date,
-                   run_ts: dt.datetime, keep_days: int = 365) -> DataFrame:
-    """Next history: other days' rows, the day's new rows (replacing its earlier
-    load), and nothing ``keep_days`` days old or more."""
-    stamped = new_rows.withColumn("date_modified", F.lit(run_ts).cast("timestamp_ntz"))
-    old = history.filter(F.col("relief_date") != F.lit(day))
-    nxt = old.unionByName(stamped.select(*history.columns))
-    return nxt.filter(F.datediff(F.lit(as_of), F.col("relief_date")) < keep_days)
-
-
-def append_email_log(log: DataFrame, reliefs: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame]:
-    """(new rows, next log): the day's distinct (date, class, relief teacher)
-    rows not yet logged, compared null-safely."""
-    keys = ["relief_date", "class_code", "relief_code"]
-    today = reliefs.filter(F.col("relief_date") == F.lit(day)).select(*keys).distinct()
-    cond = [today[k].eqNullSafe(log[k]) for k in keys]
-    new = today.join(log, cond, "left_anti")
-    return new, log.select(*keys).unionByName(new)
-
-
 MEDICAL_FIELD = "MedicareNumber"
 APPLICATION_FIELDS = {"MedicareNumber": "medicare_number", "PreviousSchool": "previous_school",
                       "DietaryNeeds": "dietary_needs", "SiblingAtSchool": "sibling_at_school"}
@@ -227,42 +206,51 @@ def emergency_teacher_name_match_job(spark: SparkSession, root: str) -> DataFram
     return match_emergency_names(shred_emergency_teachers(t.import_files), t.people)
 
 
-def daily_reliefs_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """The latest organiser day's reliefs, stored by replacing that day's rows."""
-    t = Tables(spark, root)
+def _load_day(t: Tables, folder: str) -> dt.date:
+    """Store the latest organiser day's reliefs, and return the day."""
     day = latest_organiser_day(t.import_files)
-    rows = load_reliefs(t.import_files, t.class_timetable, t.people, [day])
-    path = work_path(spark, "daily_reliefs")
-    rows.write.mode("overwrite").partitionBy("relief_date").parquet(path)
-    return spark.read.parquet(path).select(*RELIEF_COLUMNS)
+    days = t.spark.createDataFrame([(day,)], "relief_date date")
+    store_reliefs(load_reliefs(t.import_files, t.class_timetable, t.people, [day]), folder, days, dt.datetime.now())
+    return day
 
 
-def _history(t: Tables, day: dt.date) -> DataFrame:
-    """The relief history as it stands before loading ``day``: every earlier
-    day's load, stamped with the day it was loaded."""
-    before = load_reliefs(t.import_files, t.class_timetable, t.people).filter(F.col("relief_date") < F.lit(day))
-    return before.withColumn("date_modified", F.col("relief_date").cast("timestamp_ntz"))
+def daily_reliefs_load_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The latest organiser day's reliefs, stored below ``store`` and logged for mailing once.
 
+    Give the same folder each day to keep a history; by default a new one is used.
+    """
+    folder = store or work_path(spark, "daily_reliefs")
+    day = _load_day(Tables(spark, root), folder)
+    today = stored_reliefs(spark, folder, day).filter(F.col("relief_date") == F.lit(day))
+    log_emails(today, folder, day)
+    return today.select(*RELIEF_COLUMNS)
 
-def daily_reliefs_retention_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    day = latest_organiser_day(t.import_files)
-    new = load_reliefs(t.import_files, t.class_timetable, t.people, [day])
-    nxt = retain_reliefs(_history(t, day), new, day, day, dt.datetime.now())
-    path = work_path(spark, "daily_reliefs_history")
-    nxt.write.mode("overwrite").partitionBy("relief_date").parquet(path)
-    return spark.read.parquet(path).select("relief_date", "period_number", "class_code", "relief_code",
-                                           "relief_staff_id")
 
+def daily_reliefs_retention_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored reliefs after loading the latest day.
 
-def relief_email_log_append_job(spark: SparkSession, root: str) -> DataFrame:
+    A new store is first filled from the organiser files received within the
+    retention limit; later runs parse the latest day's file only.
+    """
+    t, folder = Tables(spark, root), store or work_path(spark, "daily_reliefs")
+    day = latest_organiser_day(t.import_files)
+    if stored_reliefs(spark, folder, day).isEmpty():
+        received = F.to_date("received_ts")
+        earlier = t.import_files.filter((F.col("file_kind") == "organiser") & (received < F.lit(day))
+                                        & (received > F.lit(day - dt.timedelta(days=KEEP_DAYS))))
+        store_reliefs(load_reliefs(earlier, t.class_timetable, t.people), folder,
+                      earlier.select(received.alias("relief_date")), dt.datetime.now())
+    _load_day(t, folder)
+    return stored_reliefs(spark, folder, day).select("relief_date", "period_number", "class_code", "relief_code",
+                                                     "relief_staff_id")
+
+
+def relief_email_log_append_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The latest day's reliefs that were not mailed yet, now in the log below ``store``."""
     t = Tables(spark, root)
     day = latest_organiser_day(t.import_files)
-    log = _history(t, day).select("relief_date", "class_code", "relief_code").distinct()
-    new, nxt = append_email_log(log, load_reliefs(t.import_files, t.class_timetable, t.people, [day]), day)
-    path = work_path(spark, "relief_email_log")
-    nxt.write.mode("overwrite").parquet(path)
-    return new
+    today = load_reliefs(t.import_files, t.class_timetable, t.people, [day])
+    return log_emails(today, store or work_path(spark, "daily_reliefs"), day)
 
 
 def medical_number_upsert_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import xml.etree.ElementTree as ET
 from collections import Counter
 
@@ -106,20 +107,39 @@ def test_retention_and_email_log(spark, sf_mid):
     assert new.count() == new.distinct().count() > 0
 
 
+def test_second_run_adds_nothing(spark, sf_mid, tmp_path):
+    store = str(tmp_path / "store")
+    first = sorted(reliefs.daily_reliefs_load_job(spark, sf_mid, store).collect(), key=str)
+    assert first and sorted(reliefs.daily_reliefs_load_job(spark, sf_mid, store).collect(), key=str) == first
+    assert spark.read.parquet(f"{store}/email_log").count() == len({(r.class_code, r.relief_code) for r in first})
+    assert reliefs.relief_email_log_append_job(spark, sf_mid, store).count() == 0
+
+
 def test_medical_upsert(spark, sf_mid):
     out = reliefs.medical_number_upsert_job(spark, sf_mid)
     assert out.count() == out.select("future_id").distinct().count() > 0
 
 
 @pytest.mark.parametrize("as_of_days", [364, 365])
-def test_retention_boundary(spark, as_of_days):
-    import datetime as dt
-    day = dt.date(2024, 6, 3)
-    old = dt.date(2024, 6, 3) - dt.timedelta(days=as_of_days)
-    schema = "relief_date date, period_number int, class_code string, relief_code string, date_modified timestamp_ntz"
-    hist = spark.createDataFrame([(old, 2, "07A", "X", None), (day, 3, "07B", "Y", None)], schema)
-    new = spark.createDataFrame([(day, 4, "07C", "Z")], "relief_date date, period_number int, class_code string, relief_code string")
-    nxt = reliefs.retain_reliefs(hist, new, day, day, dt.datetime(2024, 6, 3, 8)).collect()
-    kept = {(r.relief_date, r.class_code) for r in nxt}
-    assert (day, "07B") not in kept and (day, "07C") in kept
-    assert ((old, "07A") in kept) == (as_of_days == 364)
+def test_retention_boundary(spark, tmp_path, as_of_days):
+    day, store = dt.date(2024, 6, 3), str(tmp_path / "store")
+    old = day - dt.timedelta(days=as_of_days)
+
+    def save(rows, days, hour):
+        reliefs.store_reliefs(spark.createDataFrame(rows, "relief_date date, period_number int, class_code string, relief_code string"),
+                              store, spark.createDataFrame([(d,) for d in days], "relief_date date"), dt.datetime(2024, 6, 3, hour))
+
+    save([(old, 2, "07A", "X"), (day, 3, "07B", "Y")], [old, day], 7)
+    save([(day, 4, "07C", "Z")], [day], 8)
+    kept = {(r.relief_date, r.class_code) for r in reliefs.stored_reliefs(spark, store, day).collect()}
+    assert kept == {(day, "07C")} | ({(old, "07A")} if as_of_days == 364 else set())
+    save([], [day], 9)
+    assert day not in {r.relief_date for r in reliefs.stored_reliefs(spark, store, day).collect()}
+
+
+def test_email_log_holds_missing_codes_once(spark, tmp_path):
+    day, store = dt.date(2024, 6, 3), str(tmp_path / "store")
+    rows = spark.createDataFrame([(day, None, "X"), (day, None, "X"), (day, "07A", "X")],
+                                 "relief_date date, class_code string, relief_code string")
+    assert reliefs.log_emails(rows, store, day).count() == 2
+    assert reliefs.log_emails(rows, store, day).count() == 0
