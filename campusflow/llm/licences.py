@@ -85,8 +85,9 @@ def train_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id_
     id, stand for text that states no licence; those close to a notice are left
     out.
     """
-    chosen = docs.orderBy(F.xxhash64(docs[id_col])).limit(max_documents)
-    lines = chosen.select(F.explode(F.split(text_col, "\n")).alias("line")).limit(MAX_PARAGRAPHS).collect()
+    ids = docs.select(docs[id_col].alias("id")).orderBy(F.xxhash64("id")).limit(max_documents)
+    chosen = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(ids), "id", "left_semi")
+    lines = chosen.select(F.explode(F.split("text", "\n")).alias("line")).limit(MAX_PARAGRAPHS).collect()
     every = [n for family in notices.values() for n in family]
     plain = sorted({r.line for r in lines if similarity(r.line, every) < 0.3})
     rng = np.random.default_rng(7)
