@@ -34,9 +34,7 @@ def _held_out(doc_id: Column) -> Column:
 def quality_weights(spark: SparkSession, root: str, docs: DataFrame) -> np.ndarray:
     """A quality model learnt from the labelled documents outside the held-out fifth."""
     labels = _table(spark, root, "labels").filter(~_held_out(F.col("doc_id")))
-    labelled = docs.select("doc_id", "text").join(
-        labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return quality.train_quality(labelled)
+    return quality.train_quality(docs, labels, label_col="quality")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Quality classifier: hashed word n-grams, logistic regression, FTRL updates.
 
 Training reads labelled documents only, at most ``max_rows`` of them chosen by
-a hash of their id. They are dealt into shards that train at the same time; the
-weights of the shards are averaged. The model is one vector of fixed size, so
+a hash of their id. The choice is made among the labels and broadcast, so no other
+text leaves the place where it is read. The chosen documents are dealt into shards
+that train at the same time; the weights of the shards are averaged. The model is one vector of fixed size, so
 scoring is a pass over the documents without a shuffle.
 """
 
@@ -44,18 +45,20 @@ def sigmoid(x: float) -> float:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35, 35)))
 
 
-def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label", id_col: str = "doc_id",
-                  max_rows: int = MAX_ROWS, shards: int = SHARDS, passes: int = 6, bits: int = BITS) -> np.ndarray:
-    """Weights learnt from ``labelled``; rows without a label are left out.
+def train_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "label",
+                  id_col: str = "doc_id", max_rows: int = MAX_ROWS, shards: int = SHARDS, passes: int = 6,
+                  bits: int = BITS) -> np.ndarray:
+    """Weights learnt from the texts of ``docs`` that ``labels`` marks.
 
-    Without any rows all weights are 0 and every score is 0.5.
+    Both have ``id_col``. Labels that are null or have no id or no document are
+    left out. Without any rows all weights are 0 and every score is 0.5.
     """
-    ship_package(labelled.sparkSession)
-    order = F.xxhash64(F.col(id_col).cast("string"))
-    rows = (labelled.filter(F.col(label_col).isNotNull())
-            .select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("double").alias("label"),
-                    order.alias("place")))
-    chosen = rows.orderBy("place").limit(max_rows) if rows.count() > max_rows else rows
+    ship_package(docs.sparkSession)
+    chosen = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+              .select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"),
+                      F.xxhash64(F.col(id_col).cast("string")).alias("place"))
+              .orderBy("place").limit(max_rows))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(F.broadcast(chosen), "id")
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["place", "label"])
@@ -68,7 +71,8 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
         used = np.flatnonzero(w)
         return pd.DataFrame({"feature": used, "weight": w[used]})
 
-    dealt = chosen.withColumn("shard", F.pmod("place", F.lit(shards)))
+    # A stated number of partitions, so that small shards still train side by side.
+    dealt = rows.withColumn("shard", F.pmod("place", F.lit(shards))).repartition(2 * shards, "shard")
     parts = dealt.groupBy("shard").applyInPandas(fit, "feature long, weight double")
     total = parts.groupBy("feature").agg(F.sum("weight").alias("weight")).toPandas()
     weights = np.zeros(1 << bits)

@@ -91,11 +91,12 @@ def test_quality_learns_held_out_rows(spark, no_docs):
     rows = [(i, " ".join(rng.choice(["fine", "clear", "word", "text"] if i % 2 else ["@@", "buy", "word", "!!"], 30)), i % 2)
             for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    weights = quality.train_quality(docs.filter("doc_id < 200"))
+    weights = quality.train_quality(docs, docs.select("doc_id", "label").filter("doc_id < 200"))
     scored = quality.score_quality(docs.filter("doc_id >= 200"), weights).collect()
     assert np.mean([(r.score >= 0.5) == r.label for r in scored]) > 0.95
     assert quality.score_quality(no_docs, weights).count() == 0
-    assert not quality.train_quality(docs.limit(0)).any()
+    assert not quality.train_quality(docs, docs.limit(0)).any()
+    assert not quality.train_quality(docs.limit(0), docs).any()
 
 
 def test_token_files_round_trip(spark, odd_docs, no_docs, tmp_path):
