@@ -25,14 +25,16 @@ def school_day_spine(spark: SparkSession, start: dt.date | None = None, end: dt.
     return spine.select("day_date", cal.day_number("day_date").alias("day_number"))
 
 
-def calendar_attributes(period_log: DataFrame) -> DataFrame:
+def calendar_attributes(period_log: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Year, semester, day number and name, term and last completed term of
-    every logged date.
+    every logged date, or of every ``day_date`` in ``days``, which should start
+    with the log so that no marker is missed.
 
     The term is that of the latest '$T<n>_W<w>' marker on or before the date,
     else the calendar quarter.
     """
-    days = period_log.select(F.col("log_date").alias("day_date")).distinct()
+    if days is None:
+        days = period_log.select(F.col("log_date").alias("day_date")).distinct()
     markers = (period_log.filter(F.col("kind") == "calendar")
                .select(F.col("log_date").alias("day_date"), cal.term_from_code("calendar_code").alias("t"))
                .filter(F.col("t").isNotNull())

@@ -98,6 +98,24 @@ def _year_levels(student_years: DataFrame, year: int) -> DataFrame:
             .groupBy("student_id").agg(F.min("year_level").alias("year_level")))
 
 
+def site_events(absence_events: DataFrame) -> DataFrame:
+    """In-force events that tell whether a student is on site, by date and time."""
+    return (current_events(absence_events)
+            .filter(F.col("event_type").isin("AllDayAbsence", "SignIn", "SignOut"))
+            .select("student_id", F.col("event_date").alias("class_date"), "event_type",
+                    cal.at_seconds("event_date", "event_time").alias("event_ts")))
+
+
+def on_site() -> Column:
+    """Whether an event of :func:`site_events` leaves the student on site from start_ts to end_ts."""
+    junior = F.coalesce(F.col("year_level") <= 6, F.lit(False))
+    et = F.col("event_type")
+    keeps = (et != "AllDayAbsence") & (
+        junior | ~F.coalesce(((et == "SignIn") & (F.col("event_ts") > F.col("end_ts")))
+                             | ((et == "SignOut") & (F.col("event_ts") < F.col("start_ts"))), F.lit(False)))
+    return F.coalesce(keeps, F.lit(False))
+
+
 def presence_by_period(spark: SparkSession, timetable: DataFrame, student_classes: DataFrame,
                        absence_events: DataFrame, student_years: DataFrame, day: dt.date) -> DataFrame:
     """Enrolled students on site for each class period held on ``day``.
@@ -116,20 +134,11 @@ def presence_by_period(spark: SparkSession, timetable: DataFrame, student_classe
                 .filter((F.col("file_year") == day.year) & (F.col("file_semester") == (1 if day.month <= 6 else 2)))
                 .select("student_id", "file_year", "file_semester", "class_code").distinct())
     members = enrolled.join(periods, ["file_year", "file_semester", "class_code"])
-    events = (current_events(absence_events)
-              .filter((F.col("event_date") == F.lit(day))
-                      & F.col("event_type").isin("AllDayAbsence", "SignIn", "SignOut"))
-              .select("student_id", "event_type", cal.at_seconds("event_date", "event_time").alias("event_ts")))
+    events = site_events(absence_events).filter(F.col("class_date") == F.lit(day)).drop("class_date")
     levels = _year_levels(student_years, day.year)
     joined = (members.join(events, "student_id", "left")
               .join(levels, "student_id", "left"))
-    junior = F.coalesce(F.col("year_level") <= 6, F.lit(False))
-    et = F.col("event_type")
-    keeps = (et != "AllDayAbsence") & (
-        junior | ~F.coalesce(((et == "SignIn") & (F.col("event_ts") > F.col("end_ts")))
-                             | ((et == "SignOut") & (F.col("event_ts") < F.col("start_ts"))), F.lit(False)))
-    present = et.isNull() | F.coalesce(keeps, F.lit(False))
-    return (joined.filter(present)
+    return (joined.filter(F.col("event_type").isNull() | on_site())
             .select("class_date", "period_number", "class_code", "student_id").distinct())
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from campusflow.plans import schedule
+from campusflow.plans import attendance, schedule
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -25,6 +25,7 @@ CASES = [
     (schedule.enrollment_status_job, schedule.ENROLLMENT_STATUS_SQL),
     (schedule.class_role_roster_job, schedule.CLASS_ROLE_ROSTER_SQL),
     (schedule.roll_completion_rates_job, schedule.ROLL_COMPLETION_RATES_SQL),
+    (attendance.student_attendance_rates_job, attendance.STUDENT_ATTENDANCE_RATES_SQL),
 ]
 
 
