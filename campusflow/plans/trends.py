@@ -147,13 +147,12 @@ def slope_flags(stats: DataFrame, spine_length: int, low: float = 0.05, high: fl
     """Per category percentiles of the slopes, and LOW/HIGH trend flags.
 
     Each series' slope counts once per spine point, which changes the exact
-    interpolation; every series shares the spine, so this is a constant
-    repetition weight. The percentile table has one row per category and is
+    interpolation; every series shares the spine, so this is a constant number
+    of repeats. The percentile table has one row per category and is
     broadcast back.
     """
     betas = stats.filter(F.col("beta").isNotNull()).select(*SERIES_KEYS, "beta")
-    weight = None if accuracy is not None else F.lit(spine_length)
-    pct = category_percentiles(betas, ["category"], "beta", low, high, weight=weight, accuracy=accuracy)
+    pct = category_percentiles(betas, ["category"], "beta", low, high, repeats=spine_length, accuracy=accuracy)
     out = betas.join(F.broadcast(pct), "category")
     return out.select(*SERIES_KEYS, "beta", F.col("p_low").alias("p05"), F.col("p_high").alias("p95"),
                       percentile_flag(F.col("beta"), F.col("p_low"), F.col("p_high")).alias("trend_flag"))

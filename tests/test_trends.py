@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from campusflow.operators.models import interval_columns, linear_model
+from campusflow.operators.models import category_percentiles, interval_columns, linear_model
 from campusflow.plans import trends
 from tests.oracle import assert_same_rows
 
@@ -49,6 +50,20 @@ def test_constant_series_gives_null_correlation(spark):
     assert rows["c"].alpha is None and rows["c"].beta is None and rows["c"].rho is None
 
 
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_percentiles_equal_those_of_sorted_values(spark, repeats):
+    rng = np.random.default_rng(5)
+    groups = {"one": [2.5], "two": [1.0, 4.0], "flat": [0.1] * 50, "many": rng.normal(size=3000).tolist(),
+              "ties": [0.0] * 700 + rng.integers(-5, 5, 300).astype(float).tolist()}
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in [*values, None]], "k string, v double")
+    rows = {r.k: r for r in category_percentiles(df, ["k"], "v", repeats=repeats).collect()}
+    assert rows.keys() == groups.keys()
+    for k, values in groups.items():
+        want = np.quantile(np.repeat(values, repeats), [0.05, 0.95])
+        assert [rows[k].p_low, rows[k].p_high] == pytest.approx(want.tolist(), abs=1e-12)
+    assert rows["flat"].p_low == rows["flat"].p_high == 0.1
+
+
 def test_prediction_interval_worked_example(spark):
     ys = [60, 62, 61, 63, 62, 64]
     df = spark.createDataFrame([("k", i + 1, float(y)) for i, y in enumerate(ys)], "k string, x int, y double")
