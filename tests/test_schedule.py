@@ -76,3 +76,20 @@ def test_one_present_student_keeps_the_class(spark):
                                       (2, 2, day.date(), 8 * 3600, "SignOut", "Out", 3),
                                       (3, 2, day.date(), 8 * 3600, "Late", "In", None)], ev_schema)
     assert schedule.missing_rolls(spark, tt, sc, one_back, log, day).count() == 1
+
+
+def test_attendance_rate_of_a_late_student(spark):
+    first, last = dt.date(2024, 3, 13), dt.date(2024, 3, 20)  # Wednesdays
+    tt = _timetable(spark, [(1, "A"), (2, "A")])
+    sc = spark.createDataFrame([(1, 2024, 1, "A", dt.date(2024, 1, 1), None), (1, 2024, 1, "A", dt.date(2024, 2, 1), None),
+                                (2, 2024, 1, "A", dt.date(2024, 1, 1), first)],
+                               "student_id long, file_year int, file_semester int, class_code string, start_date date, stop_date date")
+    years = spark.createDataFrame([(1, 2024, 9)], "student_id long, file_year int, year_level int")
+    events = spark.createDataFrame([(1, first, 10 * 3600, "SignIn", None)],
+                                   "student_id long, event_date date, event_time int, event_type string, superseded_by long")
+    log = spark.createDataFrame([("calendar", first, None, None, "W_D1"), ("calendar", first, None, None, "$T2_W1"),
+                                 ("cancellation", last, 2, "A", None)],
+                                "kind string, log_date date, period_number int, class_code string, calendar_code string")
+    rows = attendance.attendance_rates(spark, tt, sc, years, events, log).collect()
+    assert [tuple(r) for r in rows] == [(1, 2024, 2, 3, 2, pytest.approx(2 / 3))]
+    assert attendance.attendance_rates(spark, tt, sc, years, events, log.limit(0)).count() == 0
