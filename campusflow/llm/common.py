@@ -101,12 +101,14 @@ def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = 4_000_000) -> Ite
             yield batch.slice(start)
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids`` (one column, same name), one row
-    for each id, with the columns of ``docs``."""
-    key = "_key"
+def number_rows(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``docs`` stored with a key of its own for each row, and the name of the key's column."""
+    key = "_row"
     while key in docs.columns:
         key += "_"
-    wanted = ids.select(id_key(ids[id_col]).alias(key)).distinct()
-    return (docs.withColumn(key, id_key(docs[id_col])).join(wanted, key, "left_semi")
-            .dropDuplicates([key]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return staged(docs.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
+def keep_rows(numbered: DataFrame, key: str, kept: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose key is in ``kept`` (column ``row``), without the key."""
+    return numbered.join(kept.select(F.col("row").alias(key)), key, "left_semi").drop(key)

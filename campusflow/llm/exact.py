@@ -10,9 +10,9 @@ have bounded groups and take an ordinary shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from campusflow.llm.common import keep_ids, staged
+from campusflow.llm.common import keep_rows, number_rows, staged
 
 SUPPORT = 0.001
 
@@ -48,12 +48,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns doc_id, keep_id, group_size, kept, text_sha256.
     """
+    return _marked(docs, F.monotonically_increasing_id(), id_col, text_col, support).drop("row")
+
+
+def _marked(docs: DataFrame, row: Column, id_col: str, text_col: str, support: float) -> DataFrame:
+    """The result of :func:`exact_duplicates` with the key ``row`` of each row."""
     text = F.coalesce(docs[text_col], F.lit(""))
     rows = staged(docs.select(
         docs[id_col].alias("doc_id"),
         F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "").cast("binary"), 256).alias("text_sha256"),
         F.char_length(text).alias("length"),
-        F.monotonically_increasing_id().alias("row")), "digests")
+        row.alias("row")), "digests")
     frequent = (rows.stat.freqItems(["text_sha256"], support)
                 .select(F.explode("text_sha256_freqItems").alias("text_sha256")))
     hot = staged(_winners(rows.join(F.broadcast(frequent), "text_sha256", "left_semi")), "frequent_digests")
@@ -62,10 +67,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rest = marked.filter(F.col("group_size").isNull()).drop("group_size", "best")
     return settled.unionByName(rest.join(_winners(rest), "text_sha256")).select(
         "doc_id", (-F.col("best.id")).alias("keep_id"), "group_size",
-        (F.col("row") == -F.col("best.row")).alias("kept"), "text_sha256")
+        (F.col("row") == -F.col("best.row")).alias("kept"), "text_sha256", "row")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that :func:`exact_duplicates` does not keep."""
-    kept = exact_duplicates(docs, id_col, text_col).filter("kept")
-    return keep_ids(docs, kept.select(F.col("doc_id").alias(id_col)), id_col)
+    numbered, key = number_rows(docs, "numbered_texts")
+    return keep_rows(numbered, key, _marked(numbered, F.col(key), id_col, text_col, SUPPORT).filter("kept"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from campusflow.llm.common import keep_ids, map_texts, ship_package, staged
+from campusflow.llm.common import keep_rows, map_texts, number_rows, ship_package, staged
 from campusflow.operators.graph import connected_components
 
 SHINGLE = 3
@@ -194,19 +194,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns doc_id, fingerprint (16 hexadecimal digits), component_id.
     """
-    ship_package(docs.sparkSession)
-    marked = staged(map_texts(docs, text_col, {id_col: "doc_id"}, "fp long",
-                              lambda texts: [[fingerprint(text, shingle) for text in texts]]), "fingerprints")
-    classes = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprint_classes")
-    linked = connected_components(link_fingerprints(classes, max_bits)).withColumnRenamed("node", "fp")
-    named = classes.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    names = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = named.join(names, "component").select("fp", "component_id")
+    marked = _fingerprints(docs, {id_col: "doc_id"}, text_col, shingle)
+    named, names = _components(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits)
+    groups = named.join(names, "component").select("fp", F.col("best").alias("component_id"))
     return marked.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _fingerprints(docs: DataFrame, keep: dict[str, str], text_col: str, shingle: int) -> DataFrame:
+    return staged(map_texts(docs, text_col, keep, "fp long", lambda texts: [[fingerprint(text, shingle) for text in texts]]),
+                  "fingerprints")
+
+
+def _components(classes: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The component of each fingerprint ``fp``, and the least ``first`` of each component as ``best``."""
+    classes = staged(classes, "fingerprint_classes")
+    linked = connected_components(link_fingerprints(classes, max_bits)).withColumnRenamed("node", "fp")
+    named = classes.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    return named, named.groupBy("component").agg(F.min("first").alias("best"))
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each group of near duplicates."""
-    groups = near_duplicates(docs, id_col, text_col)
-    return keep_ids(docs, groups.select(F.col("component_id").alias(id_col)), id_col)
+    """``docs`` with one row for each group of near duplicates.
+
+    That of the smallest id stays, the first one if several have it. A row without
+    an id stays only if no row of its group has one.
+    """
+    numbered, key = number_rows(docs, "numbered_documents")
+    marked = _fingerprints(numbered, {id_col: "doc_id", key: "row"}, text_col, SHINGLE)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    _, names = _components(marked.groupBy("fp").agg(first.alias("first")), MAX_BITS)
+    return keep_rows(numbered, key, names.select("best.row"))

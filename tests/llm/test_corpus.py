@@ -45,6 +45,16 @@ def test_near_duplicates(spark, odd_docs, no_docs):
     assert simhash.drop_near_duplicates(odd_docs).columns == odd_docs.columns
 
 
+def test_rows_that_share_or_lack_an_id_are_kept_by_text(spark):
+    rng = np.random.default_rng(5)
+    a, b, c, d, e = (" ".join(f"w{n}" for n in rng.integers(0, 10**6, 60)) for _ in range(5))  # made up for the test
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (1, c), (1, d), (2, d), (3, e), (None, e)],
+                                 "doc_id long, text string")
+    want = Counter([(None, a), (None, b), (1, c), (1, d), (3, e)])
+    assert Counter(map(tuple, exact.drop_exact_duplicates(docs).collect())) == want
+    assert Counter(map(tuple, simhash.drop_near_duplicates(docs).collect())) == want
+
+
 def test_links_within_two_bits_are_complete(spark):
     rng = np.random.default_rng(1)
     centre = int(rng.integers(0, 2**62))
