@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from campusflow.llm.common import map_texts
-from campusflow.llm.windows import RangeHash, anchors, per_hash, places_by_document, repeated, spots, with_ids
+from campusflow.llm.windows import RangeHash, anchors, per_hash, places_by_document, repeated, spots, with_keys
 
 WINDOW = 20
 FIRST_LEVEL = 10
@@ -74,14 +74,13 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Earlier means in a document with a smaller id, or before in the same one.
     Words are separated by ASCII white space; the kept ones are joined by single
-    spaces. Null texts have no words. Rows that repeat an id are one document, as
-    are all rows without an id, which count as the first.
+    spaces. Null texts have no words. Rows equal in id and text are one document.
+    Those without an id count as the first; different texts of one id have a fixed order.
 
     Returns doc_id, n_words, n_removed, kept_text, kept_sha256.
     """
-    rows = with_ids(docs, id_col, text_col)
-    marked = rows.join(repeated_words(rows, window), "doc_id", "left").select(
-        "doc_id", "places", "text")
+    rows = with_keys(docs, id_col, text_col)
+    marked = rows.join(repeated_words(rows.drop("id"), window), "doc_id", "left").select("id", "places", "text")
 
     def cut(texts: list[bytes | None], marks: list[list[int] | None]) -> list[list]:
         out = []
@@ -100,5 +99,5 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
             out.append((len(words), len(words) - len(kept), plain, hashlib.sha256(plain).hexdigest()))
         return [list(column) for column in zip(*out)]
 
-    return map_texts(marked, "text", ["doc_id"], "n_words long, n_removed long, kept_text string, kept_sha256 string",
+    return map_texts(marked, "text", {"id": "doc_id"}, "n_words long, n_removed long, kept_text string, kept_sha256 string",
                      cut, also="places")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from campusflow.llm.common import blocks, map_texts, ship_package, staged
-from campusflow.llm.windows import RangeHash, anchors, letter_terms, places_by_document, repeated, spots, with_ids
+from campusflow.llm.windows import RangeHash, anchors, letter_terms, places_by_document, repeated, spots, with_keys
 
 LENGTH = 400
 ANCHOR = 64
@@ -208,14 +208,14 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Whole texts without the bytes covered by ``length`` bytes that also start anywhere else.
 
     Texts are taken as UTF-8; passages never reach over the end of a text, and
-    all copies go, the first one too. Null texts count as empty. Rows that repeat
-    an id are one document, as are all rows without an id.
+    all copies go, the first one too. Null texts count as empty. Rows equal in
+    id and text are one document.
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept (binary: a cut can fall
     inside a character) and kept_sha256.
     """
-    rows = with_ids(docs, id_col, text_col)
-    marked = rows.join(repeated_bytes(rows, length), "doc_id", "left").select("doc_id", "spans", "text")
+    rows = with_keys(docs, id_col, text_col)
+    marked = rows.join(repeated_bytes(rows.drop("id"), length), "doc_id", "left").select("id", "spans", "text")
 
     def cut(texts: list[bytes], marks: list[list[dict] | None]) -> list[list]:
         out = []
@@ -234,5 +234,5 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             out.append((len(text), gone, len(merged), left, hashlib.sha256(left).hexdigest()))
         return [list(column) for column in zip(*out)]
 
-    return map_texts(marked, "text", ["doc_id"],
+    return map_texts(marked, "text", {"id": "doc_id"},
                      "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string", cut, also="spans")

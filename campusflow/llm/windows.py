@@ -87,9 +87,20 @@ def spots(docs: DataFrame, function: Callable[[bytes], tuple[np.ndarray, np.ndar
     return docs.mapInArrow(find, "hash long, doc_id long, place int")
 
 
-def with_ids(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, text) with the text as bytes, and one id for all rows without one."""
-    return docs.select(id_key(docs[id_col]).alias("doc_id"), F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias("text"))
+def with_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, id, text): texts as bytes, with a key ``doc_id`` for each distinct id and text.
+
+    All rows without an id have one id, the least. Keys are in the order of the ids,
+    and are the ids themselves where none has several texts.
+    """
+    rows = docs.select(id_key(docs[id_col]).alias("id"), F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias("text"))
+    digest = F.xxhash64("text")
+    if rows.groupBy("id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).filter("low != high").isEmpty():
+        return rows.select(F.col("id").alias("doc_id"), "id", "text")
+    rows = rows.withColumn("digest", digest)
+    keys = staged(rows.select("id", "digest").distinct().orderBy("id", "digest")
+                  .withColumn("doc_id", F.monotonically_increasing_id()), "text_keys")
+    return staged(rows.join(keys, ["id", "digest"]).select("doc_id", "id", "text"), "keyed_texts")
 
 
 def places_by_document(found: DataFrame, name: str) -> DataFrame:

@@ -161,6 +161,17 @@ def test_repeated_words(odd_docs, no_docs):
     assert repeats.remove_repeated_words(no_docs).count() == 0
 
 
+def test_texts_under_one_id_are_cut_each_by_itself(spark):
+    rng = np.random.default_rng(8)
+    shared, *own = (" ".join(f"w{n}" for n in rng.integers(10**5, 10**6, 70)) for _ in range(7))  # made up for the test
+    rows = [(i, f"{shared} {own[2 * k]}" if twice else own[2 * k + 1]) for k, i in enumerate((None, 1, 2)) for twice in (1, 0)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    kept = {(r.n_removed, r.kept_text) for r in repeats.remove_repeated_words(docs).collect()}
+    assert kept == {(0, rows[0][1]), (70, own[2]), (70, own[4]), *((0, t) for t in own[1::2])}
+    cut = Counter((r.doc_id, r.n_removed > 0) for r in suffixes.remove_repeated_bytes(docs).collect())
+    assert cut == Counter([(repeats_id(i), len(t) > 600) for i, t in rows + rows[:1]])
+
+
 def repeats_id(doc_id):
     return -(2**63) if doc_id is None else doc_id
 
