@@ -11,6 +11,10 @@ after that.
 In the merged order, suffixes that share a given number of bytes stand together.
 With the bytes before the anchors, kept beside the suffixes, that decides for each
 window around an anchor whether it occurs again.
+
+An anchor that very many suffixes share would fill one shard. Those suffixes are
+never gathered: hashes of the bytes after and before the anchor sort out the ones
+that can share a whole window, and hashes of the windows decide.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from campusflow.llm.windows import RangeHash, anchors, letter_terms, places_by_d
 LENGTH = 400
 ANCHOR = 64
 FEW = 40  # suffixes that are compared one by one; more are matched by hashes
+CROWD = 1000  # suffixes of one anchor that may meet in a shard
 
 _RUN = "shard int, doc_ids array<long>, places array<int>, shared array<int>, rests array<binary>, lefts array<binary>"
 _SPANS = "doc_id long, start int, end int"
@@ -186,7 +191,34 @@ def _merge_shard(length: int, anchor: int):
     return merge
 
 
-def repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, shards: int | None = None) -> DataFrame:
+def _crowded_spans(docs: DataFrame, places: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Repeated windows around anchors, given by document in ``places``, that many suffixes share.
+
+    Of the bytes that a window has beside its anchor, half or more lie on one side.
+    So a window can only repeat if the anchor repeats with that many bytes after or
+    before it.
+    """
+    half = (length - anchor + 1) // 2
+
+    def extend(text: bytes, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        at = np.array(places, np.int64)
+        starts = np.unique(np.concatenate((at[at + anchor + half <= len(text)], at[at >= half] - half)))
+        return RangeHash(text)(starts, starts + anchor + half), starts
+
+    def look(text: bytes, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        hashes, starts, alive = RangeHash(text), np.arange(len(text) - anchor + 1), np.array(places, np.int64)
+        own = anchors(hashes(starts, starts + anchor), length - anchor + 1)
+        found = np.flatnonzero(np.isin(own, np.concatenate((alive, alive + half))))
+        return hashes(found, found + length), found
+
+    alive = repeated(spots(docs.join(places, "doc_id"), extend, "places")).select("doc_id", "place")
+    rows = docs.join(places_by_document(alive, "extended_anchors"), "doc_id")
+    return repeated(spots(rows, look, "places")).select(
+        "doc_id", F.col("place").alias("start"), (F.col("place") + length).alias("end"))
+
+
+def repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, shards: int | None = None,
+                   crowd: int = CROWD) -> DataFrame:
     """(doc_id, spans): the byte spans covered by passages of ``length`` bytes that occur more than once."""
     spark = docs.sparkSession
     ship_package(spark)
@@ -198,9 +230,15 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         found = np.unique(anchors(hashes, length - anchor + 1))
         return hashes[found], found
 
-    places = places_by_document(repeated(spots(docs, look)).select("doc_id", "place"), "repeated_anchors")
-    rows = docs.join(places, "doc_id").dropDuplicates(["doc_id"])
+    found = repeated(spots(docs, look), crowd)
+    places = staged(found.groupBy("doc_id").agg(
+        F.collect_set(F.when(~F.col("crowded"), F.col("place"))).alias("places"),
+        F.collect_set(F.when(F.col("crowded"), F.col("place"))).alias("crowded")), "repeated_anchors")
+    rows = docs.join(places.drop("crowded").filter(F.size("places") > 0), "doc_id").dropDuplicates(["doc_id"])
     spans = _runs(rows, length, anchor, shards).groupBy("shard").applyInArrow(_merge_shard(length, anchor), _SPANS)
+    crowded = places.filter(F.size("crowded") > 0).select("doc_id", F.col("crowded").alias("places"))
+    if not crowded.isEmpty():
+        spans = spans.unionByName(_crowded_spans(docs, crowded, length, anchor))
     return staged(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated_spans")
 
 

@@ -118,8 +118,14 @@ def per_hash(found: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     return found.join(staged(facts, name).hint("merge"), "hash")
 
 
-def repeated(found: DataFrame) -> DataFrame:
-    """The spots whose hash occurs at two different ones."""
+def repeated(found: DataFrame, crowd: int | None = None) -> DataFrame:
+    """The spots whose hash occurs at two different ones.
+
+    With ``crowd``, the column ``crowded`` tells whether more than so many have the hash.
+    """
     spot = F.struct("doc_id", "place")
-    twice = found.groupBy("hash").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).filter("low != high")
-    return per_hash(found, twice.select("hash"), "repeated_hashes")
+    facts = [F.min(spot).alias("low"), F.max(spot).alias("high")]
+    if crowd is not None:
+        facts.append((F.count("*") > crowd).alias("crowded"))
+    twice = found.groupBy("hash").agg(*facts).filter("low != high")
+    return per_hash(found, twice.drop("low", "high"), "repeated_hashes")

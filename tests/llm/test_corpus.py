@@ -192,6 +192,21 @@ def test_repeated_bytes(odd_docs, no_docs):
     assert suffixes.remove_repeated_bytes(no_docs).count() == 0
 
 
+def test_common_sentence_does_not_fill_a_shard(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    sentence = " ".join(f"w{n}" for n in rng.integers(10**5, 10**6, 45))  # made up for the test, as are the texts around it
+    around = [" ".join(f"w{n}" for n in rng.integers(10**5, 10**6, 60)) for _ in range(1200)]
+    rows = [(i, f"{t[:240]} {sentence} {t[240:]}") for i, t in enumerate(around)]
+    left, right = (" ".join(f"w{n}" for n in rng.integers(10**5, 10**6, 30)) for _ in range(2))
+    rows += [(2000, f"a {left} {sentence} b"), (2001, f"c {left} {sentence} d"), (2002, f"e {sentence} {right} f"),
+             (2003, f"g {sentence} {right} h")]
+    gathered, runs = [], suffixes._runs
+    monkeypatch.setattr(suffixes, "_runs", lambda rows, *rest: gathered.append(rows) or runs(rows, *rest))
+    got = by_id(suffixes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.n_removed for i, r in got.items() if r.n_removed} == dict.fromkeys(range(2000, 2004), len(left) + len(sentence) + 3)
+    assert (gathered[0].agg(F.sum(F.size("places"))).first()[0] or 0) < 1000
+
+
 def test_loser_tree_merges_in_order():
     rng = np.random.default_rng(4)
     runs = [sorted(bytes(rng.integers(97, 99, int(rng.integers(0, 9))).astype(np.uint8)) for _ in range(n)) for n in (5, 0, 9, 1, 7)]
