@@ -47,3 +47,12 @@ def features(text: bytes | None, bits: int = BITS) -> tuple[np.ndarray, np.ndarr
     index, count = np.unique(hashed.astype(np.int64), return_counts=True)
     value = np.sqrt(count)
     return np.concatenate(([0], np.maximum(index, 1))), np.concatenate(([1.0], value * (NORM / np.sqrt(count.sum()))))
+
+
+def word_features(text: bytes, bits: int = BITS) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words of a text, the index of each word, and that of each word with the next."""
+    words = _WORDS.findall(text.lower())
+    codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
+    single, pairs = (np.maximum((x * _MIX >> np.uint64(64 - bits)).astype(np.int64), 1)
+                     for x in (codes, codes[:-1] * np.uint64(31) + codes[1:] + np.uint64(1)))
+    return words, single, pairs

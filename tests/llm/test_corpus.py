@@ -221,3 +221,20 @@ def test_licences(spark, odd_docs, no_docs):
     models = licences.train_licences(docs.unionByName(odd_docs.select("doc_id", "text")))
     assert [(r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(docs, models).collect()] == [(1, 1, "MIT")]
     assert licences.find_licences(no_docs, models).count() == 0
+
+
+def test_licence_families_and_long_paragraphs(spark):
+    rng = np.random.default_rng(10)
+    words = [f"{a}{b}" for a in ("ta", "re", "mi", "so", "lu") for b in ("ner", "ling", "pot", "sa", "gim", "dor")]
+    prose = [" ".join(rng.choice(words, 1000)) for _ in range(40)]  # made up for the test
+    lines = {"All rights reserved.": "all-rights-reserved", "Licensed under CC BY-SA 4.0.": "CC-BY-SA",
+             "Licensed under CC BY 3.0.": "CC-BY", "Released under the Zlib License.": "unknown",
+             "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL",
+             "Released under the MIT License.": "MIT"}
+    rows = [(i, f"{prose[i]}\n{line}") for i, line in enumerate(lines)]
+    rows += [(i + 10, f"{prose[i][:3000]} {line} {prose[i][3000:]}") for i, line in enumerate(lines)]
+    docs = spark.createDataFrame(rows + [(i + 20, t) for i, t in enumerate(prose)], "doc_id long, text string")
+    got = {(r.doc_id, r.paragraph): r.licence for r in licences.find_licences(docs, licences.train_licences(docs)).collect()}
+    want = {(i + 10 * inside, 1 - inside): f for i, f in enumerate(lines.values()) for inside in (0, 1)}
+    assert {place: got.get(place) for place in want} == want
+    assert len(got) <= len(want) + 2  # of 46 paragraphs without a licence
