@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from campusflow.llm import bpe, decontaminate, exact, licences, quality, repeats, simhash, suffixes, token_counts, token_files
+from campusflow.llm import bpe, decontaminate, exact, licences, quality, repeats, sharding, simhash, suffixes, token_counts, token_files
 from campusflow.llm.tokens import tokenizer_path
 from campusflow.session import work_path
 
@@ -89,3 +89,10 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """The paragraphs of all documents that state a licence."""
     docs = documents(spark, root)
     return licences.find_licences(docs, licences.train_licences(docs))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Every document's shard and place, and the shard it would have with one more."""
+    tree = sharding.even_tree(shards)
+    placed = sharding.assign_shards(documents(spark, root), tree, grown=sharding.with_shard(tree))
+    return placed.withColumn("law", F.lit("key"))
