@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from campusflow.llm import bpe, decontaminate, exact, licences, quality, repeats, sharding, simhash, suffixes, token_counts, token_files
+from campusflow.llm import bpe, decontaminate, exact, licences, quality, repeats, sharding, simhash, suffixes, token_counts, token_files, whitening
 from campusflow.llm.tokens import tokenizer_path
 from campusflow.session import work_path
 
@@ -96,3 +96,14 @@ def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFram
     tree = sharding.even_tree(shards)
     placed = sharding.assign_shards(documents(spark, root), tree, grown=sharding.with_shard(tree))
     return placed.withColumn("law", F.lit("key"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str, components: int = 32) -> DataFrame:
+    """Every embedding's place along each principal component, in units of its spread."""
+    vectors = _table(spark, root, "embeddings")
+    model = whitening.fit_whitening(vectors, components)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
