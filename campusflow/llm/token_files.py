@@ -92,23 +92,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     rank[order] = np.arange(vocabulary)
     shared = spark.sparkContext.broadcast(rank)
 
-    def shorten(rows: list[bytes | None]) -> list[list]:
-        numbers = [shared.value[np.frombuffer(ids, kind)] for ids in rows]
-        return [[len(n) for n in numbers], *map(list, zip(*map(pack, numbers)))]
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            ends = before + np.cumsum(batch.column("count").to_numpy())
-            starts = np.concatenate(([before], ends[:-1]))
-            before = int(ends[-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(starts), *batch.columns[1:]],
-                                             ["shard", "start", *batch.schema.names[1:]])
+            numbers = [shared.value[np.frombuffer(ids, kind)] for ids in batch.column("ids").to_pylist()]
+            counts = np.array([len(n) for n in numbers], np.int64)
+            starts = before + np.cumsum(counts) - counts
+            before += int(counts.sum())
+            control, data = zip(*map(pack, numbers)) if numbers else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(starts), batch.column(1), pa.array(counts), pa.array(control, pa.binary()),
+                 pa.array(data, pa.binary())], ["shard", "start", "doc_id", "count", "control", "data"])
 
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = map_texts(encoded, "ids", ["doc_id"], "count long, control binary, data binary", shorten)
-    (packed.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-     .select(F.spark_partition_id().alias("shard"), F.col("doc_id").cast("long"), "count", "control", "data")
+    (encoded.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+     .select(F.spark_partition_id().alias("shard"), F.col("doc_id").cast("long"), "ids")
      .mapInArrow(place, _DOCUMENTS).write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 
