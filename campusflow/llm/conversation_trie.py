@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from campusflow.llm.common import ship_package, staged
 
 #: A container with more turns than this bursts, unless one conversation fills it.
-CONTAINER_TURNS = 50_000
+CONTAINER_TURNS = 2_000
 #: Range of conversation ids that travel in one row to the task that hashes them.
 PACKED_IDS = 512
 ID_BYTES = 16
