@@ -63,14 +63,18 @@ def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str] | list[str],
     ship_package(docs.sparkSession)
     names = keep if isinstance(keep, dict) else {c: c for c in keep}
     new = StructType.fromDDL(returns)
+    sent = list(names).index(text_col) if text_col in names else None  # a text that is kept travels once
     rows = docs.select(*[docs[f"`{c}`"].alias(f"keep{i}") for i, c in enumerate(names)],
-                       *([docs[f"`{also}`"].alias("also")] if also else []), docs[f"`{text_col}`"].cast("binary").alias("text"))
+                       *([docs[f"`{also}`"].alias("also")] if also else []),
+                       *([docs[f"`{text_col}`"].cast("binary").alias("text")] if sent is None else []))
     kept = len(names)
     out = StructType([*rows.schema.fields[:kept], *new.fields])
     types = [f.type for f in to_arrow_schema(new)]
     labels = [f.name for f in out.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sent is not None:
+            batches = (b.append_column("text", b.column(sent).cast(pa.binary())) for b in batches)
         for batch in blocks(batches):
             made = function(*[batch.column(name).to_pylist() for name in ("text", "also")[:1 + bool(also)]])
             yield pa.RecordBatch.from_arrays(

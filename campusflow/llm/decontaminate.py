@@ -181,7 +181,7 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: dict[str, str] | list[str] | None = None) -> DataFrame:
     """Mark benchmark passages in whole documents.
 
     A word is hit when it lies in ``window`` consecutive words that also occur
@@ -223,7 +223,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
     A document of which passages cover more than ``max_coverage`` of the words is
     dropped whole. Columns keep their names and order.
     """
-    found = find_passages(docs.withColumn(text_col, F.col(text_col)), benchmark, text_col=text_col, window=window,
-                          keep=docs.columns[:])
+    names = {c: f"column{i}" for i, c in enumerate(docs.columns)}
+    found = find_passages(docs, benchmark, text_col=text_col, window=window, keep=names)
     return found.filter(F.col("n_hit") <= max_coverage * F.col("n_words")).select(
-        *[F.col("clean_text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+        *[F.col("clean_text" if c == text_col else new).alias(c) for c, new in names.items()])

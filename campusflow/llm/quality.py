@@ -95,3 +95,10 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
         return [[float(sigmoid(w[i] @ v)) for i, v in (features(t, bits) for t in texts)]]
 
     return map_texts(docs, text_col, keep or docs.columns, "score double", score)
+
+
+def keep_good_texts(docs: DataFrame, weights: np.ndarray, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, whatever their columns are called."""
+    names = {c: f"column{i}" for i, c in enumerate(docs.columns)}
+    scored = score_quality(docs, weights, text_col, keep=names)
+    return scored.filter(F.col("score") >= threshold).select(*[F.col(new).alias(c) for c, new in names.items()])

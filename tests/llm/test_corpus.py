@@ -73,7 +73,16 @@ def test_links_within_two_bits_are_complete(spark):
         label[max(root(a), root(b))] = min(root(a), root(b))
     near = np.bitwise_count(values[:, None] ^ values[None, :]) <= 2
     assert all(root(int(values[i])) == root(int(values[j])) for i, j in zip(*np.nonzero(near)))
-    assert all(int(a ^ b).bit_count() <= 64 for a, b in found)
+    groups = {}
+    for v in label:
+        groups.setdefault(root(v), []).append(v)
+    for group in groups.values():  # no link joins what steps of two bits don't reach
+        reached, rest = [group[0]], set(group[1:])
+        for v in reached:
+            close = {w for w in rest if (v ^ w).bit_count() <= 2}
+            reached += close
+            rest -= close
+        assert not rest
 
 
 def test_thresholds_cover_the_distance():
@@ -109,6 +118,16 @@ def test_quality_learns_held_out_rows(spark, no_docs):
     assert not quality.train_quality(docs.limit(0), docs).any()
 
 
+def test_stages_accept_columns_named_like_their_results(spark):
+    rows = [("fine clear word text " * 5, 1, 7.0, 8, "c"), ("@@ buy !! @@ buy !!" * 5, 2, 7.0, 8, "c"), (None, 3, 7.0, 8, "c")]
+    docs = spark.createDataFrame(rows, "text string, doc_id long, score double, n_hit long, clean_text string")
+    weights = quality.train_quality(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int"))
+    kept = quality.keep_good_texts(docs, weights, threshold=0.5).collect()
+    assert tuple(kept[0]) == rows[0] and 2 not in {r.doc_id for r in kept}
+    items = spark.createDataFrame([(1, "buy")], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.remove_passages(docs, items, max_coverage=0.1).collect()} == {rows[0], rows[2]}
+
+
 def test_token_files_round_trip(spark, odd_docs, no_docs, tmp_path):
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     assert (token_files.unpack(*token_files.pack(numbers), len(numbers)) == numbers).all()
