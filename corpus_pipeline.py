@@ -16,8 +16,7 @@ from campusflow.llm.tokens import tokenizer_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality.score_quality(docs, jobs.quality_weights(spark, sf_dir, docs))
-    return scored.filter(F.col("score") >= quality.THRESHOLD).drop("score")
+    return quality.keep_good_texts(docs, jobs.quality_weights(spark, sf_dir, docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
