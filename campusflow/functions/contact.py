@@ -23,6 +23,14 @@ def observer_email(code: Column, home: Column, work: Column) -> Column:
     return F.when(F.coalesce(code == "O", F.lit(False)), work).otherwise(home)
 
 
+def notification_email(code: Column, home: Column, work: Column) -> Column:
+    """The work email if it is preferred or the home email is blank, else the home email.
+
+    A missing (NULL) home email is not replaced.
+    """
+    return F.when(F.coalesce((code == "O") | (F.trim(home) == ""), F.lit(False)), work).otherwise(home)
+
+
 def full_name(title: Column, preferred: Column, surname: Column) -> Column:
     """'title preferred surname'; NULL when any part is NULL."""
     return F.concat(title, F.lit(" "), preferred, F.lit(" "), surname)

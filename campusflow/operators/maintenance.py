@@ -8,6 +8,8 @@ failed run leaves the previous snapshot intact and a rerun is idempotent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 
@@ -80,3 +82,20 @@ def apply_overrides(contacts: DataFrame, additions: DataFrame, removals: DataFra
     added = a.join(c, key, "left_anti").withColumn("action", F.lit("added"))
     removed = r.join(c, key, "left_semi").join(a, key, "left_anti").withColumn("action", F.lit("removed"))
     return adjusted, added.unionByName(removed)
+
+
+def append_once(rows: DataFrame, path: str, keys: list[str], by: str) -> DataFrame:
+    """Append the distinct ``keys`` of ``rows`` that the log at ``path`` doesn't hold yet, and return them.
+
+    Missing values equal each other. The log is partitioned by the date ``by``, so only the
+    days of ``rows`` are read. It is created when missing; a run that fails adds nothing.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    new = rows.select(*keys).distinct()
+    stored = new.limit(0).withColumn("run", F.lit(run))
+    stored.write.mode("ignore").partitionBy(by).parquet(path)
+    log = spark.read.schema(stored.schema).parquet(path)
+    same = [F.col(f"new.{k}").eqNullSafe(F.col(f"log.{k}")) for k in keys]
+    missing = new.alias("new").join(log.alias("log"), same, "left_anti").withColumn("run", F.lit(run))
+    missing.repartition(by).write.mode("append").partitionBy(by).parquet(path)
+    return spark.read.schema(stored.schema).parquet(path).filter(F.col("run") == run).select(*keys)

@@ -126,18 +126,25 @@ def presence_by_period(spark: SparkSession, timetable: DataFrame, student_classe
     Students in year 6 or below are removed only by an all-day absence, and an
     event without a time removes nobody.
     """
-    periods = (schedule_expansion(timetable, dates_frame(spark, [day]))
-               .select("class_date", "period_number", "class_code", "start_ts", "end_ts").distinct()
-               .withColumn("file_year", F.year("class_date").cast("int"))
-               .withColumn("file_semester", cal.semester("class_date")))
-    enrolled = (current_memberships(student_classes, day, check_start=False)
-                .filter((F.col("file_year") == day.year) & (F.col("file_semester") == (1 if day.month <= 6 else 2)))
-                .select("student_id", "file_year", "file_semester", "class_code").distinct())
-    members = enrolled.join(periods, ["file_year", "file_semester", "class_code"])
-    events = site_events(absence_events).filter(F.col("class_date") == F.lit(day)).drop("class_date")
-    levels = _year_levels(student_years, day.year)
-    joined = (members.join(events, "student_id", "left")
-              .join(levels, "student_id", "left"))
+    semester = 1 if day.month <= 6 else 2
+    return students_on_site(
+        schedule_expansion(timetable, dates_frame(spark, [day])),
+        student_classes.filter((F.col("file_year") == day.year) & (F.col("file_semester") == semester)),
+        absence_events.filter(F.col("event_date") == F.lit(day)), student_years.filter(F.col("file_year") == day.year))
+
+
+def students_on_site(periods: DataFrame, student_classes: DataFrame, absence_events: DataFrame,
+                     student_years: DataFrame) -> DataFrame:
+    """The rule of :func:`presence_by_period` for any class periods (rows of
+    :func:`schedule_expansion`), of many dates at once."""
+    held = (periods.select("class_date", "period_number", "class_code", "start_ts", "end_ts").distinct()
+            .withColumns({"file_year": F.year("class_date").cast("int"), "file_semester": cal.semester("class_date")}))
+    members = (student_classes.select("student_id", "file_year", "file_semester", "class_code", "stop_date").distinct()
+               .join(held, ["file_year", "file_semester", "class_code"])
+               .filter(F.col("stop_date").isNull() | (F.col("stop_date") > F.col("class_date"))))
+    levels = student_years.groupBy("student_id", "file_year").agg(F.min("year_level").alias("year_level"))
+    joined = (members.join(site_events(absence_events), ["student_id", "class_date"], "left")
+              .join(levels, ["student_id", "file_year"], "left"))
     return (joined.filter(F.col("event_type").isNull() | on_site())
             .select("class_date", "period_number", "class_code", "student_id").distinct())
 

@@ -1,6 +1,6 @@
-"""Contact tracing: who shared classes, rooms, teachers and buses with a case
-on given dates, their parents' mailing list, and the logs that stop people
-being notified twice.
+"""Parts of contact tracing: the bus feed and who travelled together, class periods
+that share a room or a teacher, changes made by hand, and the parents' report.
+Whole cases are traced in :mod:`campusflow.plans.cases`.
 
 The seed's slots are few (one person over a few dates), so they are
 deduplicated and broadcast before being matched against the timetable,
@@ -16,10 +16,11 @@ import io
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from campusflow.functions import contact as ct
-from campusflow.operators.maintenance import apply_overrides, suppress_recent
+from campusflow.operators.maintenance import apply_overrides
 from campusflow.plans import households, params
-from campusflow.plans.schedule import current_events, current_memberships, dates_frame, presence_by_period
+from campusflow.plans.schedule import current_events, current_memberships
 from campusflow.session import work_path
+from campusflow.sources.delimited import conform_to, csv_writer
 from campusflow.sources.tables import Tables
 
 BUS_SCHEMA = ("student_id bigint, name string, trip string, stop string, boarding_ts timestamp_ntz,"
@@ -44,8 +45,6 @@ def load_bus_file(boardings: DataFrame, file_date: dt.date, required: list[dt.da
     Raises :class:`FeedIncomplete` when a required date has no boarding.
     """
     spark = boardings.sparkSession
-    from campusflow.sources.delimited import conform_to
-
     rows = conform_to(boardings.filter(F.col("file_date") == F.lit(file_date)), BUS_SCHEMA)
     need = spark.createDataFrame([(d,) for d in required], "required_date date")
     gaps = coverage_gaps(rows, need).limit(1).collect()
@@ -110,12 +109,8 @@ def parent_mailing_list(contacts: DataFrame, people: DataFrame, student_years: D
 
 
 def write_csv_report(df: DataFrame, path: str, order: list[str]) -> str:
-    """One sorted CSV file with a header; fields holding commas, quotes or
-    line breaks are quoted and quotes doubled. The sort is distributed; the
-    sorted partitions are concatenated in order into the single file."""
-    (df.orderBy(*order).coalesce(1).write.mode("overwrite")
-     .option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
-     .option("lineSep", "\n").csv(path))
+    """One sorted CSV file with a header (see :func:`csv_writer`), written by one task."""
+    csv_writer(df.repartition(1).sortWithinPartitions(*order)).csv(path)
     return path
 
 
@@ -128,41 +123,6 @@ def csv_text(rows: list[tuple], header: list[str]) -> str:
     return buf.getvalue()
 
 
-def trace_contacts(spark: SparkSession, t: Tables, seed_student: int, dates: list[dt.date],
-                   as_of: dt.date, isolation_days: int = 10, contact_log: DataFrame | None = None) -> DataFrame:
-    """On-site contacts of a student case over ``dates``.
-
-    Contacts are students present in the case's class periods (classes the
-    case attended, plus classes sharing a room or teacher in those slots) and
-    riders of the case's buses. People logged as contacts within
-    ``isolation_days`` and the case are removed. Columns: student_id,
-    contact_date, via ('class' or 'bus').
-    """
-    frames = []
-    for day in sorted(set(dates)):
-        present = presence_by_period(spark, t.class_timetable, t.student_classes, t.absence_events,
-                                     t.student_years, day).cache()
-        seed_periods = present.filter(F.col("student_id") == seed_student).select("period_number", "class_code")
-        sem = 1 if day.month <= 6 else 2
-        seed_slots = seed_periods.select(F.lit(day.year).alias("file_year"), F.lit(sem).alias("file_semester"),
-                                         F.lit(day.isoweekday() % 7).alias("day_number"), "period_number",
-                                         "class_code")
-        slots = shared_slots(seed_slots, t.class_timetable).select("period_number", "class_code")
-        on_site = present.join(slots, ["period_number", "class_code"]).select(
-            "student_id", F.lit(day).alias("contact_date"), F.lit("class").alias("via"))
-        frames.append(on_site)
-    bus = co_travellers(t.bus_boardings, seed_student, dates).select(
-        "student_id", F.col("travel_date").alias("contact_date"), F.lit("bus").alias("via"))
-    allc = bus
-    for f in frames:
-        allc = allc.unionByName(f)
-    allc = allc.filter(F.col("student_id") != seed_student)
-    best = allc.groupBy("student_id", "contact_date").agg(F.min("via").alias("via"))
-    if contact_log is not None:
-        best = suppress_recent(best, contact_log, "student_id", "contact_date", as_of, isolation_days)
-    return best
-
-
 # ---------------------------------------------------------------- bindings
 
 
@@ -249,18 +209,6 @@ def contact_report_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def classroom_contact_trace_job(spark: SparkSession, root: str) -> DataFrame:
-    """Contacts of the most frequent bus rider over the feed's last school week."""
-    t = Tables(spark, root)
-    days = recent_bus_days(t.bus_boardings, 7)
-    seed = busiest_rider(t.bus_boardings, days)
-    contacts = trace_contacts(spark, t, seed, days, days[-1]).cache()
-    mailing = parent_mailing_list(t.contacts, t.people, t.student_years, days[-1].year,
-                                  students=contacts.select("student_id").distinct())
-    write_csv_report(mailing, work_path(spark, "trace_mailing_list"), ["child_names", "contact_id"])
-    return contacts
-
-
 # ---------------------------------------------------------------- DuckDB checks
 
 BUS_FILE_LOAD_SQL = """

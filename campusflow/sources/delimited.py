@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
@@ -31,3 +31,22 @@ def read_delimited(spark: SparkSession, path: str, ddl: str, sep: str = ",", hea
 def stamped_path(template: str, day) -> str:
     """A path with ``{date}`` replaced by the day as yyyy.MM.dd."""
     return template.replace("{date}", f"{day.year:04d}.{day.month:02d}.{day.day:02d}")
+
+
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer of CSV with a header that keeps every value as it is.
+
+    Only fields with commas, quotes or line breaks are quoted; outer spaces stay,
+    and empty and missing values are empty fields.
+    """
+    return (df.write.option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+            .option("lineSep", "\n").option("emptyValue", "").option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
+def write_csv_per_key(df: DataFrame, path: str, key: str, order: list[str]) -> None:
+    """One sorted CSV file for each value of ``key``, in a folder named after it.
+
+    Many tasks write at once; each sorts the rows of its own keys and writes one file after the other.
+    """
+    csv_writer(df.repartition(key).sortWithinPartitions(key, *order)).partitionBy(key).csv(path)

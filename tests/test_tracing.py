@@ -36,7 +36,7 @@ def test_bus_file_fails_on_missing_date(spark, sf_mid):
 
 def test_csv_report_round_trip(spark, tmp_path):
     # Made-up names with commas and quotes for the test.
-    rows = [(2, "b@x", 'Ann, "Al" and Bo'), (1, "a@x", "Cy"), (3, "c@x", "Ann")]
+    rows = [(2, "b@x", 'Ann, "Al" and Bo'), (1, "a@x", "Cy"), (3, "c@x", "Ann"), (4, " d@x ", " Di"), (5, "", "Ed")]
     df = spark.createDataFrame(rows, "contact_id long, mail_email string, child_names string")
     out = tracing.write_csv_report(df, str(tmp_path / "r"), ["child_names", "contact_id"])
     files = glob.glob(out + "/part-*.csv")
@@ -46,11 +46,6 @@ def test_csv_report_round_trip(spark, tmp_path):
     assert text == tracing.csv_text(ordered, ["contact_id", "mail_email", "child_names"])
 
 
-def test_trace_runs(spark, sf_mid):
-    out = tracing.classroom_contact_trace_job(spark, sf_mid)
-    assert out.count() > 0 and {r.via for r in out.select("via").distinct().collect()} <= {"class", "bus"}
-
-
 def test_upsert_null_overwrites_and_inserts(spark):
     tgt = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "k long, e string, o string")
     src = spark.createDataFrame([(1, None, "z"), (3, "c", "w")], "k long, e string, o string")
