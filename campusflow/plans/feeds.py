@@ -6,12 +6,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from campusflow.functions import codes
 from campusflow.operators.rules import first_match
 from campusflow.plans import params
-from campusflow.plans.schedule import enrollment_status, school_level
+from campusflow.plans.schedule import enrollment_status
 from campusflow.sources.tables import Tables
 
 
@@ -107,37 +106,45 @@ def course_enrollments(student_classes: DataFrame, student_years: DataFrame, tim
     return out
 
 
-def primary_teachers(timetable: DataFrame) -> DataFrame:
-    """Per class and semester, the teacher with the most periods (least id on ties)."""
-    counts = (timetable.filter(F.col("staff_id").isNotNull())
-              .groupBy("file_year", "file_semester", "class_code", "staff_id").count())
-    w = Window.partitionBy("file_year", "file_semester", "class_code").orderBy(F.desc("count"), "staff_id")
-    return counts.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "count")
-
-
-def assessment_results(results: DataFrame, student_years: DataFrame, timetable: DataFrame,
-                       people: DataFrame) -> DataFrame:
-    """One wide row per result: student, year and tutor group, class and its
-    primary teacher, school level, assessment code parts and the result."""
-    r = results.dropDuplicates(["result_seq"])
-    sy = (student_years.dropDuplicates(["student_id", "file_year"])
-          .select("student_id", "file_year", F.col("year_level").alias("student_year_level"), "form", "house",
-                  "tutor", F.col("status").alias("student_status")))
-    names = people.select(F.col("person_id").alias("student_id"), F.col("given1").alias("student_given"),
-                          F.col("preferred").alias("student_preferred"), F.col("surname").alias("student_surname"))
-    teach = primary_teachers(timetable).join(
-        people.select(F.col("person_id").alias("staff_id"), F.col("given1").alias("teacher_given"),
-                      F.col("surname").alias("teacher_surname"), F.col("staff_code").alias("teacher_code")),
-        "staff_id", "left")
-    wide = (r.join(sy, ["student_id", "file_year"], "left").join(names, "student_id", "left")
-            .join(teach, ["file_year", "file_semester", "class_code"], "left"))
+def assessment_results(t: Tables) -> DataFrame:
+    """One wide row per class membership, assessment area of the class and result.
+
+    The areas of a class are those any of its students has a result in, so a missing
+    result shows as a row without one; a class without areas keeps one row for each
+    membership. Memberships count in years in which the student is enrolled.
+    """
+    term, member = ["file_year", "file_semester"], ["student_id", "file_year", "file_semester", "class_code"]
+    results = t.results.dropDuplicates(["result_seq"]).select(
+        *member, "area_seq", F.col("term").alias("result_term"), "area_heading", "result_type", "result_seq", "result")
+    areas = results.select(*term, "class_code", "area_seq").distinct()
+    years = t.student_years.dropDuplicates(["student_id", "file_year"]).select("student_id", "file_year", "year_level", "tutor")
+    classes = t.subject_classes.dropDuplicates(["class_code", *term]).select(
+        "class_code", *term, F.col("description").alias("class_description"), "learning_area",
+        F.col("normal_year_level").alias("class_year_level"), "staff_id")
+    students = t.people.select(F.col("person_id").alias("student_id"), "preferred", "surname")
+    staff = t.people.select(F.col("person_id").alias("staff_id"), F.col("surname").alias("staff_surname"))
+    wide = (t.student_classes.select(*member, "start_date", "stop_date").join(years, ["student_id", "file_year"])
+            .join(areas, [*term, "class_code"], "left").join(results, [*member, "area_seq"], "left")
+            .join(classes, ["class_code", *term], "left").join(students, "student_id", "left").join(staff, "staff_id", "left"))
     return wide.select(
-        "result_seq", "student_id", "student_given", "student_preferred", "student_surname", "file_year",
-        "file_semester", "term", "student_year_level", school_level(F.col("student_year_level")).alias("school_level"),
-        "form", "house", "tutor", "student_status", "class_code", "class_description", "class_year_level",
-        F.col("staff_id").alias("teacher_id"), "teacher_code", "teacher_given", "teacher_surname",
-        "assessment_code", codes.prefix_before(F.col("assessment_code")).alias("assessment_prefix"),
-        "area_seq", "area_heading", "result_type", "result", "result_numeric", "entered_ts")
+        "student_id", "preferred", "surname", *term, "year_level", "tutor", "class_code", "start_date", "stop_date",
+        "class_description", "learning_area", "class_year_level", "staff_id", "staff_surname",
+        F.coalesce("result_term", F.quarter("start_date")).alias("term"), "area_seq", "area_heading", "result_type", "result_seq", "result")
+
+
+ASSESSMENT_RESULTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (result_seq) * FROM results), k AS (SELECT DISTINCT ON (class_code, file_year, file_semester) * FROM subject_classes),
+y AS (SELECT DISTINCT ON (student_id, file_year) * FROM student_years),
+a AS (SELECT DISTINCT class_code, file_year, file_semester, area_seq FROM r)
+SELECT m.student_id, p.preferred, p.surname, m.file_year, m.file_semester, y.year_level, y.tutor, m.class_code, m.start_date, m.stop_date,
+       k.description AS class_description, k.learning_area, k.normal_year_level AS class_year_level, k.staff_id, s.surname AS staff_surname,
+       CAST(coalesce(r.term, quarter(m.start_date)) AS INT) AS term, a.area_seq, r.area_heading, r.result_type, r.result_seq, r.result
+FROM student_classes m JOIN y USING (student_id, file_year)
+LEFT JOIN a ON a.class_code = m.class_code AND a.file_year = m.file_year AND a.file_semester = m.file_semester
+LEFT JOIN r ON r.student_id = m.student_id AND r.class_code = m.class_code AND r.file_year = m.file_year AND r.file_semester = m.file_semester AND r.area_seq = a.area_seq
+LEFT JOIN k ON k.class_code = m.class_code AND k.file_year = m.file_year AND k.file_semester = m.file_semester
+LEFT JOIN people p ON p.person_id = m.student_id LEFT JOIN people s ON s.person_id = k.staff_id
+"""
 
 
 def export_blobs(requests: DataFrame, blobs: DataFrame, key: str, blob: str, out_dir: str,
@@ -169,10 +176,10 @@ def export_blobs(requests: DataFrame, blobs: DataFrame, key: str, blob: str, out
                         size = -1
                 status.append(size)
                 paths.append(path)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(status, pa.int64()),
+            yield pa.RecordBatch.from_arrays([b.column(key), pa.array(status, pa.int64()),
                                               pa.array(paths, pa.string())], names=[key, "status", "path"])
 
-    return joined.mapInArrow(write, f"{key} bigint, status bigint, path string")
+    return joined.mapInArrow(write, f"{key} {joined.schema[key].dataType.simpleString()}, status bigint, path string")
 
 
 # ---------------------------------------------------------------- bindings
@@ -196,5 +203,4 @@ def course_enrollments_feed_2020_job(spark: SparkSession, root: str) -> DataFram
 
 
 def assessment_results_wide_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return assessment_results(t.results, t.student_years, t.class_timetable, t.people)
+    return assessment_results(Tables(spark, root))

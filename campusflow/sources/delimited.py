@@ -22,15 +22,17 @@ def conform_to(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields])
 
 
-def read_delimited(spark: SparkSession, path: str, ddl: str, sep: str = ",", header: bool = True) -> DataFrame:
-    """A CSV or TSV file read against a fixed schema; the header line is skipped."""
-    return (spark.read.schema(schema_of(ddl)).option("header", header).option("sep", sep)
-            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST").csv(path))
+def read_csv_records(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
+    """The records of CSV files with a header line, every field as text, unchanged.
 
-
-def stamped_path(template: str, day) -> str:
-    """A path with ``{date}`` replaced by the day as yyyy.MM.dd."""
-    return template.replace("{date}", f"{day.year:04d}.{day.month:02d}.{day.day:02d}")
+    Quoted fields may hold commas, doubled quotes and line breaks. Empty fields are NULL.
+    ``file`` is the name of the record's file. A record with too few or too many fields
+    has its whole text in ``broken_record``, which is NULL for the others.
+    """
+    schema = schema_of(", ".join(f"`{name}` string" for name in [*fields, "broken_record"]))
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("columnPruning", False).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "broken_record").csv(path)
+            .withColumn("file", F.col("_metadata.file_name")))
 
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:

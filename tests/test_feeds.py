@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from campusflow.plans import feeds
+from tests.oracle import assert_same_rows
 
 
 def _tables(spark, codes):
@@ -51,9 +54,31 @@ def test_feed_jobs_run(spark, sf_mid):
     for job in (feeds.course_enrollments_feed_job, feeds.course_enrollments_feed_2020_job):
         out = job(spark, sf_mid)
         assert out.count() > 0 and {r.role for r in out.select("role").distinct().collect()} == {"Student", "Teacher"}
-    wide = feeds.assessment_results_wide_job(spark, sf_mid)
-    n = spark.read.parquet(f"{sf_mid}/results.parquet").select("result_seq").distinct().count()
-    assert wide.count() == n
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_root"])
+def test_wide_results_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert assert_same_rows(feeds.assessment_results_wide_job(spark, root), root, feeds.ASSESSMENT_RESULTS_SQL) > 0
+
+
+def test_wide_results_of_small_classes(spark):
+    day = dt.date(2024, 5, 1)
+    t = SimpleNamespace(
+        student_classes=spark.createDataFrame([(i, 2024, 1, c, day, None) for i, c in [(1, "A"), (2, "A"), (1, "B"), (9, "A")]],
+            "student_id long, file_year int, file_semester int, class_code string, start_date date, stop_date date"),
+        student_years=spark.createDataFrame([(1, 2024, 8, "T"), (1, 2024, 8, "T"), (2, 2024, 8, "T")],
+                                            "student_id long, file_year int, year_level int, tutor string"),
+        results=spark.createDataFrame([(5, 1, 2024, 1, "A", 1, 3, "Essay", "x", "B+"), (5, 1, 2024, 1, "A", 1, 3, "Essay", "x", "B+"),
+                                       (6, 2, 2024, 1, "A", None, 4, "Talk", "x", "A")],
+            "result_seq long, student_id long, file_year int, file_semester int, class_code string, term int, area_seq int, "
+            "area_heading string, result_type string, result string"),
+        subject_classes=spark.createDataFrame([("A", 2024, 1, "Art", "AR", 8, 7)], "class_code string, file_year int, file_semester int, "
+                                              "description string, learning_area string, normal_year_level int, staff_id long"),
+        people=spark.createDataFrame([(1, "Al", "Lee"), (7, "Bo", "Day")], "person_id long, preferred string, surname string"))
+    got = {(r.student_id, r.class_code, r.area_seq, r.term, r.result, r.staff_surname) for r in feeds.assessment_results(t).collect()}
+    assert got == {(1, "A", 3, 1, "B+", "Day"), (1, "A", 4, 2, None, "Day"), (2, "A", 3, 2, None, "Day"), (2, "A", 4, 2, "A", "Day"),
+                   (1, "B", None, 2, None, None)}
 
 
 def test_export_blobs(spark, tmp_path):
