@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -64,6 +64,25 @@ def append_numbered(target: DataFrame, new_keys: DataFrame, seq: str) -> DataFra
             .select(*new_keys.columns, (F.col("_top") + F.col("_off") + pos + 1).cast("bigint").alias(seq)))
 
 
+def delete_where(df: DataFrame, condition: Column) -> DataFrame:
+    """``df`` without the rows for which ``condition`` is true; rows for which it is unknown (NULL) stay."""
+    return df.filter(~F.coalesce(condition, F.lit(False)))
+
+
+def exclude_values(df: DataFrame, column: str, excluded: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is surely not among the values of ``excluded`` (its first column).
+
+    A missing value on either side could be any value: one in ``excluded`` leaves no row at
+    all, and rows without a value go unless ``excluded`` is empty. Neither side is gathered
+    in one place; only two counts are.
+    """
+    values = excluded.select(F.col(excluded.columns[0]).alias("_excluded"))
+    state = values.agg(F.count("*").alias("_n"), F.count_if(F.col("_excluded").isNull()).alias("_unknown"))
+    certain = (F.col("_n") == 0) | ((F.col("_unknown") == 0) & F.col(column).isNotNull())
+    return (df.join(values, F.col(column) == F.col("_excluded"), "left_anti")
+            .crossJoin(F.broadcast(state)).filter(certain).drop("_n", "_unknown"))
+
+
 def suppress_recent(candidates: DataFrame, log: DataFrame, key: str, date_col: str, as_of, days: int = 10) -> DataFrame:
     """Candidates without a log row dated within ``days`` days up to ``as_of``."""
     recent = log.filter((F.col(date_col) <= F.lit(as_of))

@@ -27,12 +27,11 @@ RELIEF_COLUMNS = ["relief_date", "period_number", "class_code", "absent_code", "
 def shred_reliefs(import_files: DataFrame, day: dt.date) -> DataFrame:
     """Replacements listed for ``day`` in every organiser file, one row per
     distinct replacement within a file, text as stored."""
-    reps = xml.replacements_for(xml.organiser_documents(import_files), day)
-    return reps.drop("received_ts").distinct()
+    return xml.replacements(xml.organiser_files(import_files), F.lit(day)).distinct()
 
 
 def shred_emergency_teachers(import_files: DataFrame) -> DataFrame:
-    return xml.emergency_teachers(xml.organiser_documents(import_files)).distinct()
+    return xml.emergency_teachers(xml.organiser_files(import_files)).distinct()
 
 
 def align_period_codes(shredded: DataFrame) -> DataFrame:
@@ -41,24 +40,14 @@ def align_period_codes(shredded: DataFrame) -> DataFrame:
                            codes.period_code(pn).alias("back_code"))
 
 
-def _replacements_on_arrival(files: DataFrame) -> DataFrame:
-    """Each file's replacements for the day it was received; other dates are dropped before they become rows."""
-    today = F.date_format("received_day", "d/MM/yyyy")
-    branch = F.filter("doc.Dates.Date", lambda d: d["DateString"] == today)
-    dates = files.select("file_id", F.col("received_day").alias("relief_date"), F.explode(branch).alias("d"))
-    reps = dates.select("file_id", "relief_date", F.explode("d.PeriodReplacements.PeriodReplacement").alias("r"))
-    return reps.select("file_id", "relief_date",
-                       xml.text(F.col("r.PeriodCode")).alias("period_code"),
-                       xml.text(F.col("r.ClassCode")).alias("class_code"),
-                       xml.text(F.col("r.ReferenceTeacherCode")).alias("absent_raw"),
-                       xml.text(F.col("r.ReplacementTeacherCode")).alias("relief_raw"))
+def latest_files(files: DataFrame) -> DataFrame:
+    """The last organiser file received on each day (tie: greatest file_id), with ``received_day``.
 
-
-def latest_files(docs: DataFrame) -> DataFrame:
-    """The last organiser file received on each day (tie: greatest file_id)."""
-    w = Window.partitionBy("received_day").orderBy(F.desc("received_ts"), F.desc("file_id"))
-    return (docs.withColumn("received_day", F.to_date("received_ts"))
-            .withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank"))
+    They are chosen by id and time, so the other files' contents are never read into a shuffle.
+    """
+    last = (files.groupBy(F.to_date("received_ts").alias("received_day"))
+            .agg(F.max(F.struct("received_ts", "file_id"))["file_id"].alias("file_id")))
+    return files.join(last, "file_id")
 
 
 def load_reliefs(import_files: DataFrame, timetable: DataFrame, people: DataFrame,
@@ -71,14 +60,14 @@ def load_reliefs(import_files: DataFrame, timetable: DataFrame, people: DataFram
     teacher; relief teachers resolved to active staff, else to the file's
     emergency teachers; unresolved rows dropped.
     """
-    docs = xml.organiser_documents(import_files)
+    files = xml.organiser_files(import_files)
     if days is not None:
-        docs = docs.filter(F.to_date("received_ts").isin(list(days)))
-    files = latest_files(docs).cache()
-    reps = _replacements_on_arrival(files)
+        files = files.filter(F.to_date("received_ts").isin(list(days)))
+    files = latest_files(files)
+    reps = xml.replacements(files, F.col("received_day"))
     reps = reps.select("file_id", "relief_date", codes.period_number(F.col("period_code")).alias("period_number"),
-                       "class_code", norm_code(F.col("absent_raw")).alias("absent_code"),
-                       norm_code(F.col("relief_raw")).alias("relief_code")).filter(F.col("relief_code") != "")
+                       "class_code", norm_code(F.col("reference_teacher_code")).alias("absent_code"),
+                       norm_code(F.col("replacement_teacher_code")).alias("relief_code")).filter(F.col("relief_code") != "")
     day_keys = reps.select("relief_date").distinct().select(
         "relief_date", F.year("relief_date").cast("int").alias("file_year"),
         cal.semester("relief_date").alias("file_semester"), cal.day_number("relief_date").alias("day_number"))
@@ -99,8 +88,8 @@ def load_reliefs(import_files: DataFrame, timetable: DataFrame, people: DataFram
                            F.coalesce(F.nullif("occup_email", F.lit("")), F.col("email")).alias("_semail"))
     emergency = (xml.emergency_teachers(files).select(
         "file_id", norm_code(F.col("code")).alias("relief_code"),
-        F.concat_ws(" ", "first_name", "last_name").alias("_ename"), F.col("email").alias("_eemail"))
-        .groupBy("file_id", "relief_code").agg(F.min("_ename").alias("_ename"), F.min("_eemail").alias("_eemail")))
+        F.struct(F.concat_ws(" ", "first_name", "last_name").alias("_ename"), F.col("email").alias("_eemail")).alias("e"))
+        .groupBy("file_id", "relief_code").agg(F.min("e").alias("e")).select("file_id", "relief_code", "e.*"))
     resolved = (rows.join(staff.select(F.col("code").alias("relief_code"), F.col("person_id").alias("relief_staff_id")),
                           "relief_code", "left")
                 .join(person, "relief_staff_id", "left")
@@ -210,7 +199,7 @@ def _load_day(t: Tables, folder: str) -> dt.date:
     """Store the latest organiser day's reliefs, and return the day."""
     day = latest_organiser_day(t.import_files)
     days = t.spark.createDataFrame([(day,)], "relief_date date")
-    store_reliefs(load_reliefs(t.import_files, t.class_timetable, t.people, [day]), folder, days, dt.datetime.now())
+    store_reliefs(load_reliefs(t.import_files, t.class_timetable, t.people, [day]), folder, days, dt.datetime.now(), day)
     return day
 
 
@@ -221,7 +210,7 @@ def daily_reliefs_load_job(spark: SparkSession, root: str, store: str | None = N
     """
     folder = store or work_path(spark, "daily_reliefs")
     day = _load_day(Tables(spark, root), folder)
-    today = stored_reliefs(spark, folder, day).filter(F.col("relief_date") == F.lit(day))
+    today = stored_reliefs(spark, folder).filter(F.col("relief_date") == F.lit(day))
     log_emails(today, folder, day)
     return today.select(*RELIEF_COLUMNS)
 
@@ -234,14 +223,14 @@ def daily_reliefs_retention_job(spark: SparkSession, root: str, store: str | Non
     """
     t, folder = Tables(spark, root), store or work_path(spark, "daily_reliefs")
     day = latest_organiser_day(t.import_files)
-    if stored_reliefs(spark, folder, day).isEmpty():
+    if stored_reliefs(spark, folder).isEmpty():
         received = F.to_date("received_ts")
         earlier = t.import_files.filter((F.col("file_kind") == "organiser") & (received < F.lit(day))
                                         & (received > F.lit(day - dt.timedelta(days=KEEP_DAYS))))
         store_reliefs(load_reliefs(earlier, t.class_timetable, t.people), folder,
-                      earlier.select(received.alias("relief_date")), dt.datetime.now())
+                      earlier.select(received.alias("relief_date")), dt.datetime.now(), day)
     _load_day(t, folder)
-    return stored_reliefs(spark, folder, day).select("relief_date", "period_number", "class_code", "relief_code",
+    return stored_reliefs(spark, folder).select("relief_date", "period_number", "class_code", "relief_code",
                                                      "relief_staff_id")
 
 

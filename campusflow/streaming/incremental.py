@@ -6,10 +6,12 @@ sink that is exactly-once across restarts:
 
 * append-only results go to the Parquet file sink, whose commit log makes a
   replayed micro-batch invisible;
-* results that change (averages, a day's reliefs) are kept as versioned
-  snapshots written by ``foreachBatch``: batch ``n`` writes version ``n``
-  from version ``n - 1``, so replaying a batch after a failure rewrites the
-  same version instead of applying it twice.
+* results that change (averages, a day's reliefs) are kept as one folder of changes
+  for each batch, written by ``foreachBatch``. A batch reads and writes its own rows
+  only, and readers combine the changes. Replaying batch ``n`` after a failure writes
+  folder ``n`` again instead of applying it twice;
+* reminders, which depend on everything seen that day, are kept as snapshots:
+  batch ``n`` writes version ``n`` from version ``n - 1``.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from campusflow.plans import trends
-from campusflow.plans.reliefs import RELIEF_COLUMNS, latest_files, load_reliefs
+from campusflow.plans.reliefs import latest_files, load_reliefs
 from campusflow.sources import xml
 
 
@@ -92,6 +94,15 @@ def latest_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"v{v[-1]}"))
 
 
+def batch_changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The changes of all complete batches below ``root``, with their ``batch``."""
+    paths = [os.path.join(root, f"v{v}") for v in _versions(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema + ", batch int")
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d+)/[^/]*$", 1).cast("int")
+    return spark.read.schema(schema).parquet(*paths).withColumn("batch", batch)
+
+
 def _previous(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
     v = [x for x in _versions(spark, root) if x < batch_id]
     if not v:
@@ -107,35 +118,31 @@ def term_averages(spark: SparkSession, landing: str, schema: StructType, snapsho
                   files_per_batch: int = 1) -> None:
     """Per student, term and category sums kept current as results arrive.
 
-    The stream aggregates each micro-batch's scored rows into partial sums;
-    ``foreachBatch`` adds them to the previous snapshot's sums (a full outer
-    merge by key), so late rows still count, earlier averages are updated
-    rather than duplicated, and no state store is needed.
+    Each batch adds up its own scored rows and stores these sums. Late rows count like
+    any other, and no state store or earlier sum is needed; see :func:`current_averages`.
     """
     r = _stream(spark, landing, schema, files_per_batch)
     scored = trends.normalize_scores(trends.valid_results(r)).filter(F.col("score").isNotNull())
     rows = scored.select("student_id", "file_year", "term", "score",
                          F.explode(F.array(F.col("category"), F.lit("Overall"))).alias("category"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark_b = batch.sparkSession
-        part = batch.groupBy("student_id", "file_year", "term", "category").agg(
-            F.sum(trends.tenths(F.col("score"))).alias("total"), F.count(F.lit(1)).alias("n"))
-        prev = _previous(spark_b, snapshots, batch_id, SUMS_SCHEMA)
-        keys = ["student_id", "file_year", "term", "category"]
-        nxt = (prev.unionByName(part).groupBy(*keys)
-               .agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
-        nxt.write.mode("overwrite").parquet(os.path.join(snapshots, f"v{batch_id}"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("student_id", "file_year", "term", "category")
+         .agg(F.sum(trends.tenths(F.col("score"))).alias("total"), F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(os.path.join(snapshots, f"v{batch_id}")))
 
-    _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    _run(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
 
 
-def averages_from_sums(sums: DataFrame) -> DataFrame:
+def current_averages(spark: SparkSession, snapshots: str) -> DataFrame:
+    """The averages over all results that arrived so far."""
+    sums = (batch_changes(spark, snapshots, SUMS_SCHEMA).groupBy("student_id", "file_year", "term", "category")
+            .agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
     return sums.select("student_id", "file_year", "term", "category",
                        trends.half_up_mean(F.col("total"), F.col("n")).alias("avg_score"))
 
 
-LATEST_FILES_SCHEMA = "received_day date, file_id bigint, received_ts timestamp_ntz"
+DAY_SCHEMA = "relief_date date, received_ts timestamp_ntz, file_id bigint"
 RELIEF_SCHEMA = ("relief_date date, period_number int, class_code string, absent_code string, relief_code string,"
                  " relief_staff_id bigint, relief_name string, relief_email string")
 
@@ -145,33 +152,28 @@ def organiser_reliefs(spark: SparkSession, landing: str, schema: StructType, tim
                       files_per_batch: int = 1) -> None:
     """Each day's reliefs from the latest organiser file received that day.
 
-    A micro-batch parses its files, quarantines those that fail to parse,
-    and for each day whose latest file changed reloads that day from the
-    newest file, replacing the day's rows in the next snapshot.
+    A batch quarantines files that are not well-formed and loads its days from the last
+    of the others. It stores the reliefs and, for each day, the file they come from;
+    which batch counts for a day is decided on reading, see :func:`current_reliefs`.
     """
     files = _stream(spark, landing, schema, files_per_batch).filter(F.col("file_kind") == "organiser")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        parsed = xml.organiser_documents(batch).cache()
-        bad = parsed.filter(F.col("doc._corrupt").isNotNull() | F.col("doc").isNull()).select("file_id", "file_name")
-        bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"b{batch_id}"))
-        good_ids = parsed.filter(F.col("doc._corrupt").isNull() & F.col("doc").isNotNull()).select("file_id")
-        good = batch.join(good_ids, "file_id", "left_semi")
-        prev_files = _previous(s, os.path.join(snapshots, "files"), batch_id, "file_id bigint, received_ts timestamp_ntz, "
-                               "file_kind string, file_name string, content string")
-        merged = prev_files.unionByName(good.select(*prev_files.columns))
-        all_files = latest_files(merged.withColumn("doc", F.lit(None))).drop("doc", "received_day")
-        all_files.write.mode("overwrite").parquet(os.path.join(snapshots, "files", f"v{batch_id}"))
-        changed_days = [r[0] for r in good.select(F.to_date("received_ts")).distinct().collect()]
-        prev = _previous(s, os.path.join(snapshots, "reliefs"), batch_id, RELIEF_SCHEMA)
-        kept = prev.filter(~F.col("relief_date").isin(changed_days)) if changed_days else prev
-        fresh = load_reliefs(all_files, timetable, people, changed_days) if changed_days else prev.limit(0)
-        kept.unionByName(fresh.select(*RELIEF_COLUMNS)).write.mode("overwrite").parquet(
-            os.path.join(snapshots, "reliefs", f"v{batch_id}"))
-        parsed.unpersist()
-
-    _run(files.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        bad = os.path.join(quarantine, f"b{batch_id}")
+        xml.unreadable(batch).select("file_id", "file_name").write.mode("overwrite").parquet(bad)
+        good = batch.join(batch.sparkSession.read.parquet(bad), "file_id", "left_anti")
+        load_reliefs(good, timetable, people).write.mode("overwrite").parquet(os.path.join(snapshots, "reliefs", f"v{batch_id}"))
+        (latest_files(good).select(F.col("received_day").alias("relief_date"), "received_ts", "file_id")
+         .write.mode("overwrite").parquet(os.path.join(snapshots, "days", f"v{batch_id}")))
+
+    _run(files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint))
+
+
+def current_reliefs(spark: SparkSession, snapshots: str) -> DataFrame:
+    """Every day's reliefs from the last file received for it so far."""
+    last = (batch_changes(spark, os.path.join(snapshots, "days"), DAY_SCHEMA).groupBy("relief_date")
+            .agg(F.max(F.struct("received_ts", "file_id", "batch"))["batch"].alias("batch")))
+    return batch_changes(spark, os.path.join(snapshots, "reliefs"), RELIEF_SCHEMA).join(last, ["relief_date", "batch"]).drop("batch")
 
 
 REMINDER_SCHEMA = ("class_date date, period_number int, class_code string, staff_id bigint,"

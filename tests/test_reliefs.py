@@ -9,8 +9,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from campusflow.operators.maintenance import delete_where, exclude_values
 from campusflow.plans import reliefs
-from campusflow.sources import xml as xmlsrc
+from campusflow.sources import xml
 from tests.oracle import assert_same_rows, duckdb_rows
 
 NS = "{urn:example:daily-organiser:v3}"
@@ -38,7 +39,7 @@ def test_relief_shred_matches_parser(spark, sf_mid):
     want = set()
     for fid, doc in _organisers(sf_mid):
         for d in doc.iter():
-            if _local(d.tag) == "Date" and _child_text(d, "DateString") == xmlsrc.organiser_date_string(day):
+            if _local(d.tag) == "Date" and _child_text(d, "DateString") == f"{day.day}/{day.month:02d}/{day.year}":
                 for r in d.iter():
                     if _local(r.tag) == "PeriodReplacement":
                         want.add((fid, _child_text(r, "PeriodCode"), _child_text(r, "ClassCode"),
@@ -127,14 +128,47 @@ def test_retention_boundary(spark, tmp_path, as_of_days):
 
     def save(rows, days, hour):
         reliefs.store_reliefs(spark.createDataFrame(rows, "relief_date date, period_number int, class_code string, relief_code string"),
-                              store, spark.createDataFrame([(d,) for d in days], "relief_date date"), dt.datetime(2024, 6, 3, hour))
+                              store, spark.createDataFrame([(d,) for d in days], "relief_date date"), dt.datetime(2024, 6, 3, hour), day)
 
     save([(old, 2, "07A", "X"), (day, 3, "07B", "Y")], [old, day], 7)
     save([(day, 4, "07C", "Z")], [day], 8)
-    kept = {(r.relief_date, r.class_code) for r in reliefs.stored_reliefs(spark, store, day).collect()}
+    kept = {(r.relief_date, r.class_code) for r in reliefs.stored_reliefs(spark, store).collect()}
     assert kept == {(day, "07C")} | ({(old, "07A")} if as_of_days == 364 else set())
+    versions = spark.read.parquet(f"{store}/versions")
+    listed = {r.relief_date: r.load for r in versions.filter("version = 2").collect()}
+    assert set(listed) == {d for d, _ in kept}
+    if as_of_days == 364:  # the untouched day keeps its files
+        assert listed[old] == versions.filter("version = 1").filter(F.col("relief_date") == F.lit(old)).first().load
     save([], [day], 9)
-    assert day not in {r.relief_date for r in reliefs.stored_reliefs(spark, store, day).collect()}
+    assert day not in {r.relief_date for r in reliefs.stored_reliefs(spark, store).collect()}
+
+
+def test_only_the_days_own_branch_is_parsed(spark):
+    # Made-up documents: two branches for one day, a self-closing list, an element with an attribute, none for the day.
+    def date(day, code, attribute=""):
+        return (f"<Date{attribute}><DateString>{day}</DateString><PeriodReplacements><PeriodReplacement><PeriodCode>1</PeriodCode>"
+                f"<ClassCode>{code}</ClassCode></PeriodReplacement></PeriodReplacements></Date>")
+
+    bodies = [date("3/06/2024", "A&amp;1") + date("13/06/2024", "B") + date("3/06/2024", "C"),
+              date("3/06/2024", "D", ' n="1"') + date("4/06/2024", "E"), date("4/06/2024", "F"), ""]
+    files = spark.createDataFrame([(i, f'<?xml version="1.0"?><D xmlns="urn:x"><EmergencyTeachers/><Dates>{b}</Dates></D>')
+                                   for i, b in enumerate(bodies)], "file_id long, content string")
+    got = [(r.file_id, r.class_code) for r in xml.replacements(files, F.lit(dt.date(2024, 6, 3))).collect()]
+    assert sorted(got) == [(0, "A&1"), (0, "C"), (1, "D")]
+    assert xml.emergency_teachers(files).count() == 0
+    broken = files.unionByName(spark.createDataFrame([(9, "<D><Dates>"), (10, None)], files.schema))
+    assert {r.file_id for r in xml.unreadable(broken).collect()} == {9, 10}
+
+
+def test_deleting_and_excluding_with_missing_values(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, code string")
+
+    def ids(df):
+        return {r.id for r in df.collect()}
+
+    assert ids(delete_where(rows, F.col("code") == "a")) == {2, 3}
+    for excluded, left in (([], {1, 2, 3}), (["a"], {2}), (["a", "a", "z"], {2}), (["a", None], set()), ([None], set())):
+        assert ids(exclude_values(rows, "code", spark.createDataFrame([(v,) for v in excluded], "v string"))) == left
 
 
 def test_email_log_holds_missing_codes_once(spark, tmp_path):
