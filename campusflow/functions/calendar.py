@@ -38,16 +38,6 @@ def last_completed_term(date: Column | str) -> tuple[Column, Column]:
     return year, term
 
 
-def last_completed_term_of(date: dt.date) -> tuple[int, int]:
-    if date.month <= 4:
-        return date.year - 1, 4
-    if date.month <= 6:
-        return date.year, 1
-    if date.month <= 9:
-        return date.year, 2
-    return date.year, 3
-
-
 def last_completed_semester_of(date: dt.date) -> tuple[int, int]:
     """(year, semester) of the last completed semester: July-December is this
     year's semester 1, January-June last year's semester 2."""

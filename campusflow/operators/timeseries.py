@@ -1,10 +1,10 @@
-"""Date spines, islands of consecutive values and carried-forward state."""
+"""Date spines."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def date_spine(spark: SparkSession, start: dt.date | None = None, end: dt.date | None = None,
@@ -30,41 +30,3 @@ def date_spine(spark: SparkSession, start: dt.date | None = None, end: dt.date |
         return spark.createDataFrame([], f"{name} date")
     # spark.range spreads the dates over tasks instead of exploding one row.
     return spark.range(n).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
-
-
-def spine_between(start: Column, end: Column, name: str = "day_date") -> Column:
-    """Generator column of the dates from start to end inclusive."""
-    return F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias(name)
-
-
-def merge_contiguous(df: DataFrame, keys: list[str], position: str, mode: str = "islands") -> DataFrame:
-    """Collapse consecutive positions per key into runs (first, last).
-
-    ``islands`` gives one row per maximal run of consecutive integers;
-    ``envelope`` gives one row per key from its least to its greatest
-    position, as the school's original span report did. Positions must be
-    distinct per key.
-    """
-    if mode == "envelope":
-        return df.groupBy(*keys).agg(F.min(position).alias("first"), F.max(position).alias("last"))
-    if mode != "islands":
-        raise ValueError(mode)
-    w = Window.partitionBy(*keys).orderBy(position)
-    grouped = df.withColumn("_island", F.col(position) - F.row_number().over(w))
-    return (grouped.groupBy(*keys, "_island")
-            .agg(F.min(position).alias("first"), F.max(position).alias("last")).drop("_island"))
-
-
-def carry_state_forward(df: DataFrame, order: str, state: str, partition: list[str] | None = None,
-                        name: str = "carried") -> DataFrame:
-    """The latest non-null ``state`` at or before each row, NULL before the first."""
-    w = Window.orderBy(order) if not partition else Window.partitionBy(*partition).orderBy(order)
-    w = w.rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name, F.last(F.col(state), ignorenulls=True).over(w))
-
-
-def split_latest(df: DataFrame, keys: list[str], order: str) -> tuple[DataFrame, DataFrame]:
-    """Rows at each key's greatest ``order`` (ties kept), and the earlier rows."""
-    w = Window.partitionBy(*keys)
-    marked = df.withColumn("_latest", F.col(order) == F.max(order).over(w))
-    return (marked.filter("_latest").drop("_latest"), marked.filter(~F.col("_latest")).drop("_latest"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from campusflow.functions import calendar as cal
 from campusflow.operators.timeseries import date_spine
 from campusflow.plans.calendars import attendance_calendar, calendar_attributes
-from campusflow.plans.schedule import on_site, schedule_expansion, site_events
+from campusflow.plans.schedule import current_events, on_site, schedule_expansion, site_events
 from campusflow.sources.tables import Tables
 
 _CLASS = ["file_year", "file_semester", "class_code"]
@@ -114,3 +114,43 @@ SELECT student_id, file_year, term, count(*) AS expected, count(*) FILTER (prese
        count(*) FILTER (present) / count(*) AS rate
 FROM per_period GROUP BY student_id, file_year, term
 """
+
+
+def absence_conflicts(absence_events: DataFrame, boardings: DataFrame, student_years: DataFrame) -> DataFrame:
+    """Students recorded absent all day who boarded a bus or signed in on that day, for their tutor to check.
+
+    Boardings that a later file repeats count once. Events that a correction replaced don't count.
+    """
+    events = current_events(absence_events).withColumnRenamed("event_date", "day")
+    absent = events.filter("event_type = 'AllDayAbsence'").select("student_id", "day").distinct()
+    rides = (boardings.filter("student_id is not null").drop("file_date").distinct()
+             .groupBy("student_id", F.to_date("boarding_ts").alias("day"))
+             .agg(F.count("*").alias("n_boardings"), F.min("boarding_ts").alias("first_boarding")))
+    sign_ins = (events.filter(F.col("event_type").isin("SignIn", "Late") & ~F.coalesce(F.col("in_out") == "Out", F.lit(False)))
+                .groupBy("student_id", "day").agg(F.count("*").alias("n_sign_ins"), F.min("event_time").alias("first_sign_in")))
+    tutors = student_years.groupBy("student_id", F.col("file_year").alias("year")).agg(F.min("tutor").alias("tutor"))
+    found = (absent.join(rides, ["student_id", "day"], "left").join(sign_ins, ["student_id", "day"], "left")
+             .filter("n_boardings is not null or n_sign_ins is not null").withColumn("year", F.year("day")))
+    return found.join(tutors, ["student_id", "year"], "left").select(
+        "student_id", F.col("day").alias("event_date"), "tutor", F.coalesce("n_boardings", F.lit(0)).alias("n_boardings"), "first_boarding",
+        F.coalesce("n_sign_ins", F.lit(0)).alias("n_sign_ins"), "first_sign_in")
+
+
+def absence_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return absence_conflicts(t.absence_events, t.bus_boardings, t.student_years)
+
+
+ABSENCE_CONFLICTS_SQL = """
+WITH e AS (SELECT * FROM absence_events WHERE superseded_by IS NULL),
+b AS (SELECT DISTINCT student_id, name, trip, stop, boarding_ts, price FROM bus_boardings),
+x AS (
+  SELECT a.student_id, a.event_date,
+    (SELECT count(*) FROM b WHERE b.student_id = a.student_id AND CAST(boarding_ts AS DATE) = a.event_date) AS n_boardings,
+    (SELECT min(boarding_ts) FROM b WHERE b.student_id = a.student_id AND CAST(boarding_ts AS DATE) = a.event_date) AS first_boarding,
+    (SELECT count(*) FROM e s WHERE s.student_id = a.student_id AND s.event_date = a.event_date AND s.event_type IN ('SignIn', 'Late') AND s.in_out IS DISTINCT FROM 'Out') AS n_sign_ins,
+    (SELECT min(event_time) FROM e s WHERE s.student_id = a.student_id AND s.event_date = a.event_date AND s.event_type IN ('SignIn', 'Late') AND s.in_out IS DISTINCT FROM 'Out') AS first_sign_in
+  FROM (SELECT DISTINCT student_id, event_date FROM e WHERE event_type = 'AllDayAbsence') a)
+SELECT x.*, (SELECT min(tutor) FROM student_years y WHERE y.student_id = x.student_id AND y.file_year = year(x.event_date)) AS tutor
+FROM x WHERE n_boardings > 0 OR n_sign_ins > 0
+"""

@@ -17,13 +17,6 @@ def latest_roll_day(period_log: DataFrame) -> dt.date:
     return period_log.filter(F.col("kind") == "roll").agg(F.max("log_date")).first()[0]
 
 
-def busiest_relief_day(period_log: DataFrame) -> dt.date:
-    """The latest date among those with the most relief rows."""
-    row = (period_log.filter(F.col("kind") == "relief").groupBy("log_date").count()
-           .orderBy(F.desc("count"), F.desc("log_date")).first())
-    return row[0]
-
-
 def latest_year(student_years: DataFrame) -> int:
     return student_years.agg(F.max("file_year")).first()[0]
 
@@ -39,8 +32,6 @@ def latest_term(results: DataFrame) -> tuple[int, int]:
 LATEST_ROLL_DAY_SQL = "(SELECT max(log_date) FROM period_log WHERE kind = 'roll')"
 LATEST_YEAR_SQL = "(SELECT max(file_year) FROM student_years)"
 LATEST_TERM_KEY_SQL = "(SELECT max(file_year * 10 + term) FROM results WHERE term BETWEEN 1 AND 4)"
-BUSIEST_RELIEF_DAY_SQL = ("(SELECT log_date FROM period_log WHERE kind = 'relief' GROUP BY log_date "
-                          "ORDER BY count(*) DESC, log_date DESC LIMIT 1)")
 
 
 def recent_school_days(period_log: DataFrame, days: int = 14) -> list[dt.date]:

@@ -7,7 +7,7 @@ into the Parquet scan (``ReadSchema`` and ``PushedFilters`` in the plan).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,17 +19,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_table(spark: SparkSession, root: str, name: str,
-               columns: list[str] | None = None, where: Column | str | None = None) -> DataFrame:
-    """Read a table with a projection and a filter, both pushed to the scan."""
-    df = read_table(spark, root, name)
-    if where is not None:
-        df = df.filter(where)
-    if columns:
-        df = df.select(*columns)
-    return df
-
-
 class Tables:
     """Named access to the tables below one root folder."""
 

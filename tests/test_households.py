@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from campusflow.functions import contact as ct
@@ -63,11 +65,51 @@ def test_household_components_brute_force(spark, sf_mid):
     assert out == seen
 
 
-def test_segments_and_grid_run(spark, sf_mid):
-    seg = hh.household_mailing_segments_job(spark, sf_mid)
-    assert seg.count() > 0
-    assert {r.segment for r in seg.select("segment").distinct().collect()} <= {"CPOS", "CP", "FPOS", "FPENR", "FPREG", "OS"}
-    grid = hh.interview_finish_grid_job(spark, sf_mid)
-    assert len(grid.columns) == 36 and grid.count() > 0
-    sheet = hh.interview_call_sheet_job(spark, sf_mid)
-    assert sheet.count() == spark.read.parquet(f"{sf_mid}/interview_slots.parquet").count()
+PERSON = ("person_id long, spouse_id long, spouse_flag boolean, deceased_flag boolean, constituencies array<string>, "
+          "alumni_last_year_level int, future_status string, email string, occup_email string, default_email_code string, "
+          "address struct<address_id: long, address1: string>")
+
+
+def test_each_segment(spark):
+    # Householders 1 to 9, made up for the test, each with the reason for their segment.
+    def person(i, codes=(), level=None, status=None, spouse=None, second=False, dead=None, street="1 High St"):
+        return (i, spouse, second, dead, list(codes), level, status, f"{i}@home", None, "H", (i, street))
+
+    people = [person(1, ["PC"], spouse=11), person(11, ["OS", "@PC"], 12, spouse=1, second=True), person(2, ["@PC", "OS"], 8),
+              person(3, ["@PF", "OS"], 9), person(4), person(5), person(6, ["OS"], 12), person(7, ["OS"], 8),
+              person(8, ["PC"], street=" "), person(9, ["PC"], dead=True), person(20, status="ENR"), person(21, status="REG"), person(30)]
+    links = [(20, 4), (21, 4), (21, 5), (30, 1), (31, 11), (30, 11), (32, 1)]
+    got = hh.mailing_segments(spark.createDataFrame(people, PERSON), spark.createDataFrame(links, "student_id long, contact_id long"),
+                              spark.createDataFrame([(31, 2024), (30, 2024), (32, 2023)], "student_id long, file_year int"), 2024)
+    assert {r.householder_id: r.segment for r in got.collect()} == {1: "CPOS", 2: "CP", 3: "FPOS", 4: "FPENR", 5: "FPREG", 6: "OS"}
+    first = got.filter("householder_id = 1").first()
+    assert (first.spouse_id, first.spouse_email, first.children) == (11, "11@home", "30,31")
+
+
+def test_call_sheet_rows(spark):
+    people = spark.createDataFrame([(10, 11, None), (11, 10, False), (12, 13, True), (13, 12, None), (14, 15, None), (15, 14, True)],
+                                   "person_id long, spouse_id long, deceased_flag boolean")
+    links = spark.createDataFrame([(1, 10, "Mother", " 2", "555-1"), (1, 11, "Father", "1\t", "555-2"), (2, 14, "Aunt", " 1 ", "555-4"),
+                                   (2, 14, "Aunt", "1", "555-3")], "student_id long, contact_id long, relationship string, call_priority string, phone string")
+    at = dt.datetime(2024, 3, 1, 15, 30)
+    slots = spark.createDataFrame([(i, "2024T1", at, 90, s, c) for i, (s, c) in enumerate([(1, 10), (1, 12), (2, 14), (3, 10), (None, None), (1, None)])],
+                                  "slot_id long, cycle_code string, time_start timestamp_ntz, staff_id long, student_id long, contact_id long")
+    got = {r.slot_id: tuple(r)[5:] for r in hh.interview_call_sheet(slots, people, links).collect()}
+    none = (None,) * 5
+    assert got == {0: (10, "Mother", 11, "Father", "555-2"),  # only the spouse has priority 1
+                   1: none, 4: none, 5: none,  # a deceased contact, no booking, no contact
+                   2: (14, "Aunt", None, None, "555-3"), 3: (10, "No relationship", 11, "No relationship", None)}
+
+
+def test_grid_and_last_finish(spark):
+    def at(hour, minute):
+        return dt.datetime(2024, 3, 1, hour, minute)
+
+    rows = [(90, at(15, 30), 1), (90, at(15, 38), 2), (90, at(15, 38), 3), (90, at(19, 54), 4), (91, at(15, 31), 5), (92, at(15, 30), None)]
+    slots = spark.createDataFrame([("c", dt.date(2024, 3, 1), *r) for r in rows] + [("old", dt.date(2024, 3, 1), 93, at(15, 30), 9)],
+                                  "cycle_code string, session_date date, staff_id long, time_start timestamp_ntz, student_id long")
+    got = hh.interview_grid(slots, "c", dt.date(2024, 3, 1)).collect()
+    assert [r.staff_id for r in got] == [90, 91]
+    assert {k: v for k, v in got[0].asDict().items() if k.startswith("slot") and v} == {"slot_1": 1, "slot_2": 3, "slot_34": 4}
+    assert got[0].last_finish == at(20, 2) and got[1].last_finish == at(15, 39)  # 15:31 is no slot of the grid
+    assert not any(v for k, v in got[1].asDict().items() if k.startswith("slot"))
