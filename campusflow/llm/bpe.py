@@ -23,7 +23,7 @@ from campusflow.llm.common import map_texts
 from campusflow.llm.tokens import PieceMemory, load_tokenizer
 
 CHUNK_BITS = 8
-REMEMBERED_CHUNKS = 100_000
+REMEMBERED_CHUNKS = 30_000
 
 # A fixed random number for each byte value.
 _GEAR = np.random.default_rng(20).integers(0, 2**32, 256, np.uint32)
@@ -105,16 +105,23 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                      lambda texts: [_encoder(tokenizer).encode([t or b"" for t in texts])])
 
 
+def _decoded(ids: bytes | None, tokenizer: str) -> str:
+    """The tokenizer has no decoding step of its own, so tokens are joined by spaces."""
+    return " ".join(map(_vocabulary(tokenizer).__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``decoded``, the text that the tokenizer gives back for ``ids``.
+    """Add ``decoded``, the text that the tokenizer gives back for ``ids``; null ids give an empty text."""
+    return map_texts(encoded, "ids", encoded.columns, "decoded string", lambda rows: [[_decoded(ids, tokenizer) for ids in rows]])
 
-    The tokenizer has no decoding step of its own, so tokens are joined by spaces.
-    """
-    def join(rows: list[bytes | None]) -> list[list]:
-        token = _vocabulary(tokenizer).__getitem__
-        return [[" ".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in rows]]
 
-    return map_texts(encoded, "ids", encoded.columns, "decoded string", join)
+def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, ids, decoded) in one pass, with the rules of :func:`encode` and :func:`decode`."""
+    def run(texts: list[bytes | None]) -> list[list]:
+        ids = _encoder(tokenizer).encode([t or b"" for t in texts])
+        return [ids, [_decoded(i, tokenizer) for i in ids]]
+
+    return map_texts(docs, text_col, {id_col: "doc_id"}, "ids binary, decoded string", run)
 
 
 def digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

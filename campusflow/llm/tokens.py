@@ -18,6 +18,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 REMEMBERED = 600_000
+#: Pieces handed to the tokenizer at once; what it returns takes far more memory than the ids.
+ENCODED_AT_ONCE = 10_000
 
 # White space other than single spaces and line ends takes the slower cut.
 _UNUSUAL = re.compile("[\\t\\r\\x0b\\x0c\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\0]")
@@ -73,8 +75,10 @@ class PieceMemory(dict):
         self.encode(list(new))
 
     def encode(self, new: list) -> None:
-        found = self.tokenizer.encode_batch_fast([self._written(piece) for piece in new], add_special_tokens=False)
-        self.update((piece, np.array(encoding.ids, "<u4").tobytes()) for piece, encoding in zip(new, found))
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[start:start + ENCODED_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([self._written(piece) for piece in part], add_special_tokens=False)
+            self.update((piece, np.array(encoding.ids, "<u4").tobytes()) for piece, encoding in zip(part, found))
 
 
 class ByteLevelMemory(dict):

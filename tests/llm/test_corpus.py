@@ -150,6 +150,8 @@ def test_bpe_equals_the_library(odd_docs, no_docs):
         ids = library.encode(plain[doc_id], add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    both = {(r.doc_id, bytes(r.ids), r.decoded) for r in bpe.encode_and_decode(odd_docs, WORD).collect()}
+    assert both == {(r.doc_id, bytes(r.ids), r.decoded) for r in bpe.decode(bpe.encode(odd_docs, WORD), WORD).collect()}
     assert bpe.encode(no_docs, WORD).count() == 0
 
 
