@@ -38,8 +38,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them."""
-    path = tokenizer_path("word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs, path), path)
+    return bpe.encode_and_decode(docs, tokenizer_path("word_bpe_49k.json"))
 
 
 STAGES = [
