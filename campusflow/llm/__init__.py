@@ -12,7 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
     token_files     compact files of token ids
     token_counts    tokens per section of a document
     licences        licence notices
+    sharding        shards chosen by a weighted hash tree
+    conversation_trie  shared openings of conversations
+    whitening       embeddings without correlation
 
-``jobs`` binds them to the stored ``documents``, ``benchmark`` and ``labels``
-tables. Nothing else in the library imports this package.
+``jobs`` binds them to the stored tables. Nothing else in the library imports this package.
 """
