@@ -106,7 +106,7 @@ def course_enrollments(student_classes: DataFrame, student_years: DataFrame, tim
     return out
 
 
-def assessment_results(t: Tables) -> DataFrame:
+def membership_results(t: Tables) -> DataFrame:
     """One wide row per class membership, assessment area of the class and result.
 
     The areas of a class are those any of its students has a result in, so a missing
@@ -123,11 +123,15 @@ def assessment_results(t: Tables) -> DataFrame:
         F.col("normal_year_level").alias("class_year_level"), "staff_id")
     students = t.people.select(F.col("person_id").alias("student_id"), "preferred", "surname")
     staff = t.people.select(F.col("person_id").alias("staff_id"), F.col("surname").alias("staff_surname"))
-    wide = (t.student_classes.select(*member, "start_date", "stop_date").join(years, ["student_id", "file_year"])
+    return (t.student_classes.select(*member, "start_date", "stop_date").join(years, ["student_id", "file_year"])
             .join(areas, [*term, "class_code"], "left").join(results, [*member, "area_seq"], "left")
             .join(classes, ["class_code", *term], "left").join(students, "student_id", "left").join(staff, "staff_id", "left"))
-    return wide.select(
-        "student_id", "preferred", "surname", *term, "year_level", "tutor", "class_code", "start_date", "stop_date",
+
+
+def assessment_results(t: Tables) -> DataFrame:
+    """The rows of ``membership_results``; without a result's term, that of the first day in class stands in."""
+    return membership_results(t).select(
+        "student_id", "preferred", "surname", "file_year", "file_semester", "year_level", "tutor", "class_code", "start_date", "stop_date",
         "class_description", "learning_area", "class_year_level", "staff_id", "staff_surname",
         F.coalesce("result_term", F.quarter("start_date")).alias("term"), "area_seq", "area_heading", "result_type", "result_seq", "result")
 
