@@ -13,26 +13,28 @@ With the bytes before the anchors, kept beside the suffixes, that decides for ea
 window around an anchor whether it occurs again.
 
 An anchor that very many suffixes share would fill one shard. Those suffixes are
-never gathered: hashes of the bytes after and before the anchor sort out the ones
-that can share a whole window, and hashes of the windows decide.
+never gathered: hashes of ever finer ranges around the anchor decide which windows
+occur again.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from campusflow.llm.common import blocks, map_texts, ship_package, staged
-from campusflow.llm.windows import RangeHash, anchors, letter_terms, places_by_document, repeated, spots, with_keys
+from campusflow.llm.windows import RangeHash, anchors, letter_terms, repeated, spots, with_keys
 
 LENGTH = 400
 ANCHOR = 64
 FEW = 40  # suffixes that are compared one by one; more are matched by hashes
 CROWD = 1000  # suffixes of one anchor that may meet in a shard
+PARTS = 7  # that a range of windows is cut into
 
 _RUN = "shard int, doc_ids array<long>, places array<int>, shared array<int>, rests array<binary>, lefts array<binary>"
 _SPANS = "doc_id long, start int, end int"
@@ -192,29 +194,52 @@ def _merge_shard(length: int, anchor: int):
 
 
 def _crowded_spans(docs: DataFrame, places: DataFrame, length: int, anchor: int) -> DataFrame:
-    """Repeated windows around anchors, given by document in ``places``, that many suffixes share.
+    """Spans of repeated windows around anchors, given by document in ``places``, that many suffixes share.
 
-    Of the bytes that a window has beside its anchor, half or more lie on one side.
-    So a window can only repeat if the anchor repeats with that many bytes after or
-    before it.
+    Windows are told apart by how far before their anchor they start, and looked at in
+    ranges. If the bytes that all windows of a range have in common don't repeat, none of
+    the windows does; if the bytes that they cover together repeat, all of them do. Only
+    ranges between the two are cut further, so most anchors need a few hashes.
     """
-    half = (length - anchor + 1) // 2
-
-    def extend(text: bytes, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.array(places, np.int64)
-        starts = np.unique(np.concatenate((at[at + anchor + half <= len(text)], at[at >= half] - half)))
-        return RangeHash(text)(starts, starts + anchor + half), starts
-
-    def look(text: bytes, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        hashes, starts, alive = RangeHash(text), np.arange(len(text) - anchor + 1), np.array(places, np.int64)
-        own = anchors(hashes(starts, starts + anchor), length - anchor + 1)
-        found = np.flatnonzero(np.isin(own, np.concatenate((alive, alive + half))))
-        return hashes(found, found + length), found
-
-    alive = repeated(spots(docs.join(places, "doc_id"), extend, "places")).select("doc_id", "place")
-    rows = docs.join(places_by_document(alive, "extended_anchors"), "doc_id")
-    return repeated(spots(rows, look, "places")).select(
-        "doc_id", F.col("place").alias("start"), (F.col("place") + length).alias("end"))
+    reach = length - anchor
+    around = F.transform("places", lambda place: F.struct(
+        place.alias("anchor"), F.least(place, F.lit(reach)).alias("before"),
+        F.substring("text", F.greatest(place - reach, F.lit(0)) + 1, F.least(place, F.lit(reach)) + length).alias("around")))
+    rows = staged(docs.join(places, "doc_id").select("doc_id", F.inline(around)), "crowded_anchors")
+    state = rows.withColumn("ranges", F.array(F.struct(F.lit(0).alias("low"), F.lit(reach).alias("high"))))
+    width, spans = reach + 1, []
+    while width:
+        part = -(-width // PARTS)
+
+        def probes(whole):
+            """What to look for: all that the windows of a range cover, and what those of each part share."""
+            low, high = whole["low"], whole["high"]
+            parts = F.transform(F.sequence(low, high, F.lit(part)), lambda first: F.struct(
+                first.alias("low"), F.least(first + part - 1, high).alias("high")))
+            shared = F.transform(F.filter(parts, lambda p: F.greatest(p["low"], F.col("before") + length - F.octet_length("around"))
+                                          <= F.least(p["high"], F.col("before"))),
+                                 lambda p: F.struct(p["low"].alias("low"), p["high"].alias("high"), F.lit(False).alias("whole"),
+                                                    (F.col("before") - p["low"]).alias("at"), (length - p["high"] + p["low"]).alias("size")))
+            covered = F.struct(low.alias("low"), high.alias("high"), F.lit(True).alias("whole"),
+                               (F.col("before") - high).alias("at"), (length + high - low).alias("size"))
+            fits = (F.col("before") >= high) & (F.col("before") - low + length <= F.octet_length("around"))
+            return F.when(fits, F.array_append(shared, covered)).otherwise(shared)
+
+        found = staged(state.select("doc_id", "anchor", "before", "around", F.inline(F.flatten(F.transform("ranges", probes)))).select(
+            F.xxhash64(F.substring("around", F.col("at") + 1, F.col("size")), "size").alias("hash"), "doc_id",
+            (F.col("anchor") - F.col("before") + F.col("at")).alias("place"), "anchor", "low", "high", "whole"), "range_hashes")
+        piece = F.struct("low", "high")
+        seen = staged(repeated(found).groupBy("doc_id", "anchor").agg(
+            F.collect_set(F.when(F.col("whole"), piece)).alias("done"), F.collect_set(F.when(~F.col("whole"), piece)).alias("parts"))
+            .select("doc_id", "anchor", "done", F.filter("parts", lambda p: ~F.exists(
+                "done", lambda d: (d["low"] <= p["low"]) & (p["high"] <= d["high"]))).alias("ranges")), "repeated_ranges")
+        last = part == 1
+        settled = F.concat("done", "ranges") if last else F.col("done")
+        spans.append(seen.select("doc_id", "anchor", F.inline(settled)).select(
+            "doc_id", (F.col("anchor") - F.col("high")).alias("start"), (F.col("anchor") - F.col("low") + length).alias("end")))
+        state = rows.join(seen.filter(F.size("ranges") > 0).select("doc_id", "anchor", "ranges"), ["doc_id", "anchor"])
+        width = 0 if last else part
+    return reduce(DataFrame.unionByName, spans)
 
 
 def repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, shards: int | None = None,

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -197,7 +199,9 @@ def repeats_id(doc_id):
     return -(2**63) if doc_id is None else doc_id
 
 
-def test_repeated_bytes(odd_docs, no_docs):
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 1])
+def test_repeated_bytes(odd_docs, no_docs, monkeypatch, crowd):
+    monkeypatch.setattr(suffixes, "repeated_bytes", partial(suffixes.repeated_bytes, crowd=crowd))
     docs = {i: t.encode() for i, t in texts(odd_docs).items()}
     size = 100
     seen = Counter(t[i:i + size] for t in docs.values() for i in range(len(t) - size + 1))
