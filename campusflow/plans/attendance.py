@@ -4,6 +4,10 @@ Most students are on site on most days, so the periods they should attend are
 counted per class and day, without looking at events. Only days on which a student
 has an absence, sign-in or sign-out are taken apart into periods, and what was
 missed is subtracted.
+
+Memberships and year levels grow with the school, but are stored so compactly that Spark
+would take them for small tables and copy them whole to every machine. Their joins ask for
+a merge by key instead.
 """
 
 from __future__ import annotations
@@ -44,7 +48,7 @@ def attendance_rates(spark: SparkSession, timetable: DataFrame, student_classes:
     held = (schedule_expansion(timetable, days).join(cancelled, ["class_date", "period_number", "class_code"], "left_anti")
             .withColumn("file_year", F.year("class_date")).withColumn("file_semester", cal.semester("class_date")))
     members = (student_classes.groupBy("student_id", *_CLASS)
-               .agg(F.collect_set(F.struct("start_date", "stop_date")).alias("stays")))
+               .agg(F.collect_set(F.struct("start_date", "stop_date")).alias("stays")).hint("merge"))
     enrolled = F.exists("stays", lambda s: (s["start_date"] <= F.col("class_date"))
                         & (s["stop_date"].isNull() | (s["stop_date"] > F.col("class_date"))))
 
@@ -53,7 +57,7 @@ def attendance_rates(spark: SparkSession, timetable: DataFrame, student_classes:
                 .join(F.broadcast(days.select("class_date", "term")), "class_date")
                 .groupBy("student_id", "file_year", "term").agg(F.sum("periods").alias("expected")))
 
-    levels = student_years.groupBy("student_id", "file_year").agg(F.min("year_level").alias("year_level"))
+    levels = student_years.groupBy("student_id", "file_year").agg(F.min("year_level").alias("year_level")).hint("merge")
     events = (site_events(absence_events).withColumn("file_year", F.year("class_date"))
               .withColumn("file_semester", cal.semester("class_date"))
               .join(levels, ["student_id", "file_year"], "left"))

@@ -8,6 +8,7 @@ import pytest
 
 from campusflow.plans import attendance, schedule
 from tests.oracle import assert_same_rows
+from tests.plans import copied_to_all
 
 CASES = [
     (schedule.schedule_expansion_job, schedule.SCHEDULE_EXPANSION_SQL),
@@ -93,3 +94,9 @@ def test_attendance_rate_of_a_late_student(spark):
     rows = attendance.attendance_rates(spark, tt, sc, years, events, log).collect()
     assert [tuple(r) for r in rows] == [(1, 2024, 2, 3, 2, pytest.approx(2 / 3))]
     assert attendance.attendance_rates(spark, tt, sc, years, events, log.limit(0)).count() == 0
+
+
+def test_memberships_are_not_copied_to_every_machine(spark, sf_small):
+    copied = copied_to_all(attendance.student_attendance_rates_job(spark, sf_small))
+    assert "log_date" in copied or "class_date" in copied  # the days are few
+    assert "stop_date" not in copied and "year_level" not in copied
