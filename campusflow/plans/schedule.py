@@ -136,13 +136,17 @@ def presence_by_period(spark: SparkSession, timetable: DataFrame, student_classe
 def students_on_site(periods: DataFrame, student_classes: DataFrame, absence_events: DataFrame,
                      student_years: DataFrame) -> DataFrame:
     """The rule of :func:`presence_by_period` for any class periods (rows of
-    :func:`schedule_expansion`), of many dates at once."""
+    :func:`schedule_expansion`), of many dates at once.
+
+    Memberships and year levels are merged by key: their stored size is so small that Spark
+    would otherwise copy them whole to every machine.
+    """
     held = (periods.select("class_date", "period_number", "class_code", "start_ts", "end_ts").distinct()
             .withColumns({"file_year": F.year("class_date").cast("int"), "file_semester": cal.semester("class_date")}))
-    members = (student_classes.select("student_id", "file_year", "file_semester", "class_code", "stop_date").distinct()
+    members = (student_classes.select("student_id", "file_year", "file_semester", "class_code", "stop_date").distinct().hint("merge")
                .join(held, ["file_year", "file_semester", "class_code"])
                .filter(F.col("stop_date").isNull() | (F.col("stop_date") > F.col("class_date"))))
-    levels = student_years.groupBy("student_id", "file_year").agg(F.min("year_level").alias("year_level"))
+    levels = student_years.groupBy("student_id", "file_year").agg(F.min("year_level").alias("year_level")).hint("merge")
     joined = (members.join(site_events(absence_events), ["student_id", "class_date"], "left")
               .join(levels, ["student_id", "file_year"], "left"))
     return (joined.filter(F.col("event_type").isNull() | on_site())

@@ -12,6 +12,7 @@ import pytest
 from campusflow.plans import cases
 from campusflow.sources.tables import Tables
 from tests.oracle import assert_same_rows
+from tests.plans import copied_to_all
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_root"])
@@ -107,3 +108,8 @@ def test_latest_case(spark, sf_small, tmp_path):
     last = Tables(spark, sf_small).positive_cases.orderBy("entered_ts", ascending=False).first().case_id
     assert {r.case_id for r in got.collect()} <= {last}
     assert [r.case_id for r in spark.read.parquet(f"{tmp_path}/case_log").collect()] == [last]
+
+
+def test_memberships_are_not_copied_to_every_machine(spark, sf_small):
+    t = Tables(spark, sf_small)
+    assert "stop_date" not in copied_to_all(cases.parents_to_notify(cases.trace_cases(t.positive_cases, t), t))
