@@ -156,13 +156,19 @@ def upsert_medical(target: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def match_emergency_names(teachers: DataFrame, people: DataFrame) -> DataFrame:
-    """Emergency teachers matched to people by name, ignoring case and accents."""
+    """Emergency teachers matched to people by name, ignoring case and accents.
+
+    A short list of teachers can match very many people, so the list is dealt out over all
+    tasks, and matches are compared only once they are spread by teacher.
+    """
+    tasks = int(teachers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def key(c: str) -> F.Column:
         return F.collate(F.trim(F.col(c)), "UNICODE_CI_AI")
 
-    t = teachers.select("file_id", "code", key("first_name").alias("_f"), key("last_name").alias("_l"))
+    t = teachers.select("file_id", "code", key("first_name").alias("_f"), key("last_name").alias("_l")).repartition(tasks)
     p = people.select("person_id", key("given1").alias("_f"), key("surname").alias("_l"))
-    return t.join(p, ["_f", "_l"]).select("file_id", "code", "person_id").distinct()
+    return t.join(p, ["_f", "_l"]).select("file_id", "code", "person_id").repartition("file_id", "code").distinct()
 
 
 # ---------------------------------------------------------------- bindings

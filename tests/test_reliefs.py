@@ -13,6 +13,7 @@ from campusflow.operators.maintenance import delete_where, exclude_values
 from campusflow.plans import reliefs
 from campusflow.sources import xml
 from tests.oracle import assert_same_rows, duckdb_rows
+from tests.plans import plan_lines
 
 NS = "{urn:example:daily-organiser:v3}"
 
@@ -177,3 +178,16 @@ def test_email_log_holds_missing_codes_once(spark, tmp_path):
                                  "relief_date date, class_code string, relief_code string")
     assert reliefs.log_emails(rows, store, day).count() == 2
     assert reliefs.log_emails(rows, store, day).count() == 0
+
+
+def test_many_people_of_one_name(spark):
+    """A name shared by many: each match comes once, and none is compared before they are spread by teacher."""
+    teachers = spark.createDataFrame([(1, "Lea", "Ng", "a@x", "LN"), (1, "LÉA", "Ng ", "b@x", "LN"), (2, "Lea", "Ng", "a@x", "LN")],
+                                     "file_id long, first_name string, last_name string, email string, code string")
+    people = spark.range(500).selectExpr("id % 400 as person_id", "'lea' as given1", "'NG' as surname")
+    got = reliefs.match_emergency_names(teachers, people)
+    assert sorted(map(tuple, got.collect())) == [(f, "LN", p) for f in (1, 2) for p in range(400)]
+    steps = [step for _, step in plan_lines(reliefs.match_emergency_names(teachers, people))]
+    join = next(i for i, s in enumerate(steps) if "Join" in s)
+    spread = next(i for i, s in enumerate(steps) if s.startswith("Exchange hashpartitioning(file_id"))
+    assert spread < join and not any("Aggregate" in s for s in steps[spread:join])
