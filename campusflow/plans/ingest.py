@@ -35,9 +35,11 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
 def validate_results(results: DataFrame) -> DataFrame:
     """Results with ``status``: 'ok', 'bad_term', 'no_result' or 'unknown_value'.
 
-    Copies sharing a result_seq collapse to one row first (they are equal).
+    Copies sharing a result_seq collapse to one row first (they are equal). Rows are dealt
+    out by result_seq before that: otherwise each task would first sort all it reads of the
+    stored table, which is many times larger in memory than in its file.
     """
-    one = conform(results, RESULTS_SCHEMA).dropDuplicates(["result_seq"])
+    one = conform(results, RESULTS_SCHEMA).repartition("result_seq").dropDuplicates(["result_seq"])
     rt, r = F.col("result_type"), F.col("result")
     unknown = ~scales.on_scale(rt, r) & ~rt.isin("Comment", "$Text")
     status = (F.when(F.col("term").isNull() | ~F.col("term").between(1, 4), "bad_term")

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.plans import ingest, texts, trends
+from campusflow.sources.tables import Tables
 from tests.oracle import assert_same_rows, duckdb_rows
+from tests.plans import plan_lines
 
 CASES = [
     (texts.class_code_parts_job, texts.CLASS_CODE_PARTS_SQL),
@@ -47,3 +49,9 @@ def test_quantiles_within_rank_error(spark, sf_mid):
         for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
             ranks = [i for i, v in enumerate(g.v) if v == q]
             assert ranks and min(abs(i - p * n) for i in ranks) <= max(1, 0.01 * n) + 1
+
+
+def test_results_are_dealt_out_before_copies_are_dropped(spark, sf_small):
+    steps = [step for _, step in plan_lines(ingest.validate_results(Tables(spark, sf_small).results))]
+    spread = next(i for i, s in enumerate(steps) if s.startswith("Exchange hashpartitioning(result_seq"))
+    assert any("Aggregate" in s for s in steps[:spread]) and not any("Aggregate" in s for s in steps[spread:])
