@@ -6,6 +6,7 @@ import pytest
 
 from campusflow.plans import wellbeing
 from tests.oracle import assert_same_rows
+from tests.plans import copied_to_all
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_root"])
@@ -33,3 +34,7 @@ def test_flags_of_worked_series(spark):
     assert all(student != 3 for student, _ in got)  # has left, but counts for the percentiles
     flat = got.get((2, "Attendance"))
     assert flat is None or (flat.beta == 0 and flat.margin_flag is None)
+
+
+def test_memberships_are_not_copied_to_every_machine(spark, sf_small):
+    assert "stop_date" not in copied_to_all(wellbeing.student_wellbeing_monitor_job(spark, sf_small))
