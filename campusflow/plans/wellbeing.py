@@ -2,6 +2,10 @@
 
 Attendance is put on the same 0 to 100 scale as results and goes through the same
 model, so that a student who suddenly stays away is found like one whose grades drop.
+
+The fitted series are read several times: for the percentiles, for the extremes and for the
+last term. They are written to the session's shared checkpoint folder once, so that neither the
+plan nor the work on results and attendance is repeated for each reading.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from campusflow.plans import params, trends
 from campusflow.plans.attendance import STUDENT_ATTENDANCE_RATES_SQL, attendance_rates
 from campusflow.plans.trends import SERIES_KEYS
+from campusflow.session import checkpoint_dir
 from campusflow.sources.tables import Tables
 
 ATTENDANCE = "Attendance"
@@ -31,7 +36,8 @@ def wellbeing_flags(averages: DataFrame, student_years: DataFrame, year: int, te
     All series are fitted, since the extremes need everyone; students who left are dropped
     afterwards. ``n_low`` counts a student's rows with 'LOW' in either flag.
     """
-    stats = trends.series_statistics(averages, year, term, first_year)
+    checkpoint_dir(averages.sparkSession)
+    stats = trends.series_statistics(averages, year, term, first_year).checkpoint()
     slopes = trends.slope_flags(stats, (year - first_year) * 4 + term).select(*SERIES_KEYS, "beta", "trend_flag")
     current = student_years.filter((F.col("file_year") == year) & (F.col("status") != "LEF")).select("student_id").distinct()
     flagged = (trends.prediction_flags(stats).join(slopes, SERIES_KEYS, "left").join(current, "student_id", "left_semi")

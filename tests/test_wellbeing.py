@@ -6,7 +6,7 @@ import pytest
 
 from campusflow.plans import wellbeing
 from tests.oracle import assert_same_rows
-from tests.plans import copied_to_all
+from tests.plans import copied_to_all, plan_lines
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_root"])
@@ -38,3 +38,8 @@ def test_flags_of_worked_series(spark):
 
 def test_memberships_are_not_copied_to_every_machine(spark, sf_small):
     assert "stop_date" not in copied_to_all(wellbeing.student_wellbeing_monitor_job(spark, sf_small))
+
+
+def test_tables_are_not_read_again_for_every_use_of_the_series(spark, sf_small):
+    steps = [step for _, step in plan_lines(wellbeing.student_wellbeing_monitor_job(spark, sf_small))]
+    assert sum("FileScan" in step for step in steps) == 1  # the students' years
