@@ -232,6 +232,18 @@ def test_common_sentence_does_not_fill_a_shard(spark, monkeypatch):
     assert (gathered[0].agg(F.sum(F.size("places"))).first()[0] or 0) < 1000
 
 
+def test_repeated_phrase_is_settled_within_its_text(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    around = [" ".join(f"w{n}" for n in rng.integers(10**5, 10**6, 90)) for _ in range(6)]  # made up for the test
+    phrase = "over and " * 600
+    rows = [(i, f"{around[2 * i]}{'xyz'[i]}{phrase}{'xyz'[i]}{around[2 * i + 1]}") for i in range(3)] + [(3, phrase[:405])]
+    looked_for, repeated = [], suffixes.repeated
+    monkeypatch.setattr(suffixes, "repeated", lambda found, *rest: looked_for.append(found) or repeated(found, *rest))
+    got = by_id(suffixes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].n_removed for i in range(4)] == [len(phrase)] * 3 + [405]
+    assert looked_for[0].count() < 300
+
+
 def test_loser_tree_merges_in_order():
     rng = np.random.default_rng(4)
     runs = [sorted(bytes(rng.integers(97, 99, int(rng.integers(0, 9))).astype(np.uint8)) for _ in range(n)) for n in (5, 0, 9, 1, 7)]
