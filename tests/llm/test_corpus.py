@@ -130,6 +130,14 @@ def test_stages_accept_columns_named_like_their_results(spark):
     assert {tuple(r) for r in decontaminate.remove_passages(docs, items, max_coverage=0.1).collect()} == {rows[0], rows[2]}
 
 
+def test_documents_are_packed_together_as_each_by_itself():
+    each = [np.arange(n, dtype=np.uint32) * 70_001 for n in (0, 5, 4, 0, 1, 300)]
+    counts = np.array([len(numbers) for numbers in each])
+    packed = token_files.pack_documents(np.concatenate(each), counts)
+    assert list(zip(*packed)) == [token_files.pack(numbers) for numbers in each]
+    assert (token_files.unpack_documents(*packed, counts) == np.concatenate(each)).all()
+
+
 def test_token_files_round_trip(spark, odd_docs, no_docs, tmp_path):
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     assert (token_files.unpack(*token_files.pack(numbers), len(numbers)) == numbers).all()
